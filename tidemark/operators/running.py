@@ -149,7 +149,7 @@ def running_top_k(df, key="id", order="seq", measure="vc", k=3, width=None) -> D
         prev = f"__a{j - 1}"
         d = _scan(d, key, order, [Scan("__e", "max", F.col(prev), inclusive=False)], w)
         d = d.withColumn(
-            f"__a{j}", F.when(F.col("__e").isNotNull(), F.least(v, F.col("__e")))
+            f"__a{j}", F.when(v.isNotNull() & F.col("__e").isNotNull(), F.least(v, F.col("__e")))
         ).drop("__e")
     d = _scan(d, key, order, [Scan(f"__m{j}", "max", F.col(f"__a{j}")) for j in range(1, k + 1)], w)
     levels = F.array(*[F.col(f"__m{j}") for j in range(1, k + 1)])
