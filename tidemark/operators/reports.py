@@ -11,13 +11,19 @@ from .lateness import with_max_ts_before
 MESSAGE_KEY = ["source", "kafka_partition", "kafka_offset"]
 
 
-def deduplicate_messages(df: DataFrame) -> DataFrame:
-    """One row per message (source, partition, offset); re-deliveries dropped.
+def deduplicate_messages(df: DataFrame, order: str = "seq") -> DataFrame:
+    """One row per message (source, partition, offset): its first arrival.
 
-    Copies of a message agree on its content, so any copy may stand for it;
-    the hash aggregate behind ``dropDuplicates`` spreads messages evenly.
+    Re-deliveries carry a later ``seq`` and are dropped.  Keeping the first
+    arrival (not any copy) makes the result deterministic even if copies
+    disagree.  The aggregate is hashed on the message key, which spreads
+    evenly, and combines partially before the shuffle.
     """
-    return df.dropDuplicates(MESSAGE_KEY)
+    others = [c for c in df.columns if c not in MESSAGE_KEY and c != order]
+    first = F.min(F.struct(F.col(order).alias(order), *[F.col(c) for c in others])).alias("__first")
+    return df.groupBy(*MESSAGE_KEY).agg(first).select(
+        *MESSAGE_KEY, *[F.col(f"__first.{c}").alias(c) for c in [order, *others]]
+    )
 
 
 def hourly_stats(df: DataFrame) -> DataFrame:
