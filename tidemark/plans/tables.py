@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import configure, new_work_dir
+from ..sources.datagen import generate
 from ..sources.tables import readings
 
 SENSOR_SUM_SCHEMA = "id STRING, sum_vc BIGINT"
@@ -59,3 +60,12 @@ def table_insert(spark: SparkSession, folder: str) -> DataFrame:
     location = new_work_dir(spark, "sensor-sums")
     table = insert_into_new_table(spark, level_sums(readings(spark, folder)), location)
     return spark.table(table)
+
+
+def datagen_group_sum(spark: SparkSession, folder: str, min_id: int = 5) -> DataFrame:
+    """Generate as many random readings as the feed holds, keep ids above
+    ``min_id`` and sum the level per id."""
+    configure(spark)
+    rows = readings(spark, folder).count()
+    generated = generate(spark, rows)
+    return generated.where(F.col("id") > min_id).groupBy("id").agg(F.sum(F.col("vc").cast("long")).alias("sum_vc"))

@@ -54,19 +54,3 @@ def publish_stream(messages: DataFrame, servers: str, topic: str, checkpoint: st
         .trigger(processingTime=f"{trigger_seconds} seconds")
         .start()
     )
-
-
-def read_topic(spark, servers: str, topics: str, committed_only: bool = False, starting: str = "latest"):
-    """Read a topic as a stream of string values; with ``committed_only``
-    only messages of committed producer transactions are seen."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topics)
-        .option("startingOffsets", starting)
-    )
-    if committed_only:
-        reader = reader.option("kafka.isolation.level", "read_committed")
-    return reader.load().select(
-        F.col("value").cast("string").alias("value"), "topic", "partition", "offset", "timestamp"
-    )
