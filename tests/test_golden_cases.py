@@ -219,3 +219,31 @@ def test_union_of_three_types_as_integers(spark):
     c = spark.createDataFrame([("111",), ("222",), ("333",)], "v string")
     out = a.unionByName(b).unionByName(c.select(F.col("v").cast("int")))
     assert sorted(r.v for r in out.collect()) == [1, 2, 3, 11, 22, 33, 111, 222, 333]
+
+
+def test_top_two_of_numbers(spark):
+    from tidemark.operators.aggregates import top_two
+
+    df = spark.createDataFrame([("g", v) for v in (3, 6, 12, 5, 8, 9, 4)], "g string, num int")
+    assert ordered(top_two(df, "g", "num"), "rnk") == [("g", 1, 12), ("g", 2, 9)]
+
+
+def test_top_two_repeated_maximum_and_non_positive_values(spark):
+    from tidemark.operators.aggregates import top_two
+
+    df = spark.createDataFrame(
+        [("g", 7), ("g", 7), ("g", 0), ("g", -1), ("h", -3), ("k", 4), (None, 2)], "g string, num int"
+    )
+    got = sorted((tuple(r) for r in top_two(df, "g", "num").collect()), key=repr)
+    assert got == sorted([("g", 1, 7), ("g", 2, 7), ("k", 1, 4), (None, 1, 2)], key=repr)
+
+
+def test_weighted_average_of_scores(spark):
+    from tidemark.operators.aggregates import weighted_average
+
+    rows = [("zs", 80, 3), ("zs", 90, 4), ("zs", 95, 4), ("ls", 75, 4), ("ls", 65, 4), ("ls", 85, 4), ("zero", 5, 0)]
+    df = spark.createDataFrame(rows, "name string, score int, weight int")
+    got = {r.name: r.wavg for r in weighted_average(df, "name", "score", "weight").collect()}
+    assert abs(got["zs"] - 980 / 11) < 1e-9
+    assert got["ls"] == 75.0
+    assert got["zero"] is None

@@ -99,7 +99,7 @@ def allowed_lateness_firings(
     # first reduced to one row per second, so the scan is bounded by time,
     # not by rows.
     per_second = (
-        base.where(valid_epoch_seconds(F.col(ts)))
+        df.where(valid_epoch_seconds(F.col(ts)))
         .groupBy(F.col(ts).alias("__t"))
         .agg(F.min(seq).alias("__minseq"))
         .withColumn("__kind", F.lit(0))
@@ -111,7 +111,7 @@ def allowed_lateness_firings(
         .withColumn("__kind", F.lit(1))
     )
     both = per_second.unionByName(probes).withColumn("__neg_t", -F.col("__t"))
-    width2 = bucket_width(both, "__neg_t")
+    width2 = bucket_width(df.where(valid_epoch_seconds(F.col(ts))), ts)
     scanned = prefix_scan(
         both,
         [],

@@ -18,10 +18,10 @@ def _width(df: DataFrame, order: str, width: int | None) -> int:
     return width if width is not None else bucket_width(df, order)
 
 
-def _scan(df, key, order, scans, width, nullable_keys=False):
+def _scan(df, key, order, scans, width, nullable_keys=False, keep_bucket=False):
     keys = [key] if isinstance(key, str) else list(key)
     return prefix_scan(
-        df, keys, [F.col(order)], order, scans, _width(df, order, width), nullable_keys
+        df, keys, [F.col(order)], order, scans, _width(df, order, width), nullable_keys, keep_bucket
     )
 
 
@@ -147,7 +147,7 @@ def running_top_k(df, key="id", order="seq", measure="vc", k=3, width=None) -> D
     d = d.withColumn("__a1", v)
     for j in range(2, k + 1):
         prev = f"__a{j - 1}"
-        d = _scan(d, key, order, [Scan("__e", "max", F.col(prev), inclusive=False)], w)
+        d = _scan(d, key, order, [Scan("__e", "max", F.col(prev), inclusive=False)], w, keep_bucket=True)
         d = d.withColumn(
             f"__a{j}", F.when(v.isNotNull() & F.col("__e").isNotNull(), F.least(v, F.col("__e")))
         ).drop("__e")
@@ -191,7 +191,7 @@ def last_value_ttl(
             inclusive=False,
         ),
     ]
-    d = _scan(d, key, order, scans, w)
+    d = _scan(d, key, order, scans, w, keep_bucket=True)
     reset = F.col("__prev_t").isNull() | ((t - F.col("__prev_t.t")) >= ttl_seconds * 1_000_000)
     d = d.withColumn("__reset", reset)
     d = _scan(d, key, order, [Scan("__run", "max", F.when(F.col("__reset"), F.col(order)))], w)

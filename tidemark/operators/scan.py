@@ -101,12 +101,18 @@ def prefix_scan(
     scans: Sequence[Scan],
     width: int,
     nullable_keys: bool = False,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add one column per ``Scan`` holding its running value.
 
     ``order`` must be a total order within each key; ``bucket_by`` is a
     numeric column that never decreases along ``order`` (usually the same
     column).  With ``nullable_keys`` a null key is a group of its own.
+
+    With ``keep_bucket`` the bucket (and key helper) columns stay in the
+    output; a following scan with the same keys and width then reuses them,
+    and since the rows are already partitioned by them it needs no new
+    shuffle.
     """
     bucket_col = F.col(bucket_by) if isinstance(bucket_by, str) else bucket_by
     d = df
@@ -114,19 +120,21 @@ def prefix_scan(
     helpers: list[str] = []
     for i, k in enumerate(keys):
         if nullable_keys:
-            dtype = d.schema[k].dataType
-            d = d.withColumns(
-                {
-                    f"__k{i}n": F.col(k).isNull(),
-                    f"__k{i}v": F.coalesce(F.col(k), _default_for(dtype)),
-                }
-            )
+            if f"__k{i}n" not in d.columns:
+                dtype = d.schema[k].dataType
+                d = d.withColumns(
+                    {
+                        f"__k{i}n": F.col(k).isNull(),
+                        f"__k{i}v": F.coalesce(F.col(k), _default_for(dtype)),
+                    }
+                )
             part_keys += [f"__k{i}n", f"__k{i}v"]
             helpers += [f"__k{i}n", f"__k{i}v"]
         else:
             part_keys.append(k)
-    b = bucket_col.cast("long")
-    d = d.withColumn("__b", b - F.pmod(b, F.lit(width).cast("long")))
+    if "__b" not in d.columns:
+        b = bucket_col.cast("long")
+        d = d.withColumn("__b", b - F.pmod(b, F.lit(width).cast("long")))
     helpers.append("__b")
     local_part = [*part_keys, "__b"]
 
@@ -151,7 +159,9 @@ def prefix_scan(
     out = joined.withColumns(
         {s.name: _combine(s.op, F.col(f"__c_{s.name}"), F.col(f"__l_{s.name}")) for s in scans}
     )
-    drop = helpers + [f"__l_{s.name}" for s in scans] + [f"__c_{s.name}" for s in scans]
+    drop = [f"__l_{s.name}" for s in scans] + [f"__c_{s.name}" for s in scans]
+    if not keep_bucket:
+        drop += helpers
     return out.drop(*drop)
 
 

@@ -137,9 +137,15 @@ def sessions(
     if measure:
         aggs.append(F.sum(F.col(measure).cast("long")).alias("__sum"))
     per_second = df.groupBy(key, ts).agg(*aggs)
-    w = width if width is not None else bucket_width(per_second, ts)
+    w = width if width is not None else bucket_width(df, ts)
     scanned = prefix_scan(
-        per_second, [key], [F.col(ts)], ts, [Scan("__reach", "max", F.col("__end"), inclusive=False)], w
+        per_second,
+        [key],
+        [F.col(ts)],
+        ts,
+        [Scan("__reach", "max", F.col("__end"), inclusive=False)],
+        w,
+        keep_bucket=True,
     )
     starts = scanned.withColumn(
         "__start", F.when(F.col("__reach").isNull() | (F.col(ts) > F.col("__reach")), 1).otherwise(0)

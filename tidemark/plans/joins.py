@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scalars import valid_epoch_seconds
 from ..operators import joins as J
+from ..operators.aggregates import weighted_average
 from ..session import configure
 from ..sources.tables import flow_readings, readings, sensor_sites, thresholds
 
@@ -74,12 +75,7 @@ def udaf_weighted_avg(spark: SparkSession, folder: str, lo: int = -2, hi: int =
     configure(spark)
     pairs = J.level_flow_pairs(readings(spark, folder), flow_readings(spark, folder), lo, hi)
     kept = pairs.where(F.col("vc").isNotNull() & F.col("flow").isNotNull())
-    weight = F.sum(F.col("flow").cast("long"))
-    score = F.sum(F.col("vc").cast("long") * F.col("flow").cast("long"))
-    return kept.groupBy("id").agg(
-        F.when(weight != 0, score.cast("double") / weight.cast("double")).alias("wavg"),
-        F.count(F.lit(1)).alias("pairs"),
-    )
+    return weighted_average(kept, "id", "vc", "flow")
 
 
 def site_hourly_levels(spark: SparkSession, folder: str) -> DataFrame:

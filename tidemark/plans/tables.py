@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.aggregates import top_two
 from ..session import configure, new_work_dir
 from ..sources.datagen import generate
 from ..sources.tables import readings
@@ -69,3 +70,10 @@ def datagen_group_sum(spark: SparkSession, folder: str, min_id: int = 5) -> Data
     rows = readings(spark, folder).count()
     generated = generate(spark, rows)
     return generated.where(F.col("id") > min_id).groupBy("id").agg(F.sum(F.col("vc").cast("long")).alias("sum_vc"))
+
+
+def table_aggregate_top2(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor (null id one group), the two highest positive levels with
+    their ranks."""
+    configure(spark)
+    return top_two(readings(spark, folder), "id", "vc").withColumnRenamed("vc", "value")
