@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .scan import Scan, bucket_width, prefix_scan
 
 
@@ -141,16 +142,18 @@ def running_top_k(df, key="id", order="seq", measure="vc", k=3, width=None) -> D
     exclusive running maximum of level j-1's candidates, so the levels are
     computed one scan after another, each one a plain running max.
     """
-    d = _with_key(df, key)
+    d = _with_key(df, key).select(order, key, measure)
     w = _width(d, order, width)
     v = F.col(measure)
     d = d.withColumn("__a1", v)
     for j in range(2, k + 1):
         prev = f"__a{j - 1}"
         d = _scan(d, key, order, [Scan("__e", "max", F.col(prev), inclusive=False)], w, keep_bucket=True)
-        d = d.withColumn(
-            f"__a{j}", F.when(v.isNotNull() & F.col("__e").isNotNull(), F.least(v, F.col("__e")))
-        ).drop("__e")
+        d = materialize(
+            d.withColumn(
+                f"__a{j}", F.when(v.isNotNull() & F.col("__e").isNotNull(), F.least(v, F.col("__e")))
+            ).drop("__e")
+        )
     d = _scan(d, key, order, [Scan(f"__m{j}", "max", F.col(f"__a{j}")) for j in range(1, k + 1)], w)
     levels = F.array(*[F.col(f"__m{j}") for j in range(1, k + 1)])
     return d.select(order, key, F.filter(levels, lambda x: x.isNotNull()).alias("top"))
@@ -179,7 +182,7 @@ def last_value_ttl(
     latest high value among the earlier rows of its run, a run being cut at
     every gap of at least the TTL.
     """
-    d = _with_key(df, key)
+    d = _with_key(df, key).select(order, key, measure, time_col)
     w = _width(d, order, width)
     t = F.unix_micros(F.col(time_col))
     scans = [
@@ -191,7 +194,7 @@ def last_value_ttl(
             inclusive=False,
         ),
     ]
-    d = _scan(d, key, order, scans, w, keep_bucket=True)
+    d = materialize(_scan(d, key, order, scans, w, keep_bucket=True))
     reset = F.col("__prev_t").isNull() | ((t - F.col("__prev_t.t")) >= ttl_seconds * 1_000_000)
     d = d.withColumn("__reset", reset)
     d = _scan(d, key, order, [Scan("__run", "max", F.when(F.col("__reset"), F.col(order)))], w)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scalars import col_of, floor_to, valid_epoch_seconds
+from ..session import materialize
 from .scan import Scan, bucket_width, prefix_scan
 
 
@@ -147,8 +148,10 @@ def sessions(
         w,
         keep_bucket=True,
     )
-    starts = scanned.withColumn(
-        "__start", F.when(F.col("__reach").isNull() | (F.col(ts) > F.col("__reach")), 1).otherwise(0)
+    starts = materialize(
+        scanned.withColumn(
+            "__start", F.when(F.col("__reach").isNull() | (F.col(ts) > F.col("__reach")), 1).otherwise(0)
+        )
     )
     numbered = prefix_scan(starts, [key], [F.col(ts)], ts, [Scan("__session", "sum", F.col("__start"))], w)
     out_aggs = [

@@ -124,3 +124,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` by writing it to the checkpoint folder.
+
+    Used between steps that each read the previous step twice (once for the
+    rows, once for per-bucket totals): without it every step would
+    recompute all earlier ones.  The checkpoint is reliable (it survives
+    lost executors) and keeps the frame's partitioning, so the next step on
+    the same keys needs no new shuffle.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
