@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalars import floor_to, strict_integer, valid_epoch_seconds
+from ..session import materialize
 from .scan import Scan, bucket_width, prefix_scan
 
 # Largest table (in rows) sent whole to every task.
@@ -217,7 +218,9 @@ def interval_join_diverting_late(
 ) -> DataFrame:
     """Interval join of on-time rows; rows behind the join watermark are
     returned separately as ``left_late`` / ``right_late``."""
-    tagged = late_tagged_sides(levels, flows, delay)
+    # Four outputs read the tagged rows; write them once instead of
+    # recomputing the watermark scan for each.
+    tagged = materialize(late_tagged_sides(levels, flows, delay))
     on_time = tagged.where(~F.col("late"))
     l = on_time.where(F.col("side") == "L").select(
         "id", F.col("seq").alias("left_seq"), F.col("ts").alias("left_ts")

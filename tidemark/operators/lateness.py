@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalars import floor_to, valid_epoch_seconds, valid_ts_or_null
+from ..session import materialize
 from .scan import Scan, bucket_width, prefix_scan, with_max_before
 from .windows import with_event_windows
 
@@ -86,9 +87,15 @@ def allowed_lateness_firings(
     rows = with_event_windows(rows.withColumn("wm", F.col("max_ts_before") - delay), ts, size)
     on_time = F.col("wm").isNull() | (F.col("wm") < F.col("window_end"))
     revision = ~on_time & (F.col("wm") < F.col("window_end") + lateness)
-    rows = rows.withColumn("__on_time", on_time).withColumn("__revision", revision)
+    # The tagged rows and the on-time counts feed several branches; each is
+    # written once rather than recomputed per branch.
+    rows = materialize(
+        rows.select(
+            key, seq, "window_start", "window_end", on_time.alias("__on_time"), revision.alias("__revision")
+        )
+    )
 
-    ontime = (
+    ontime = materialize(
         rows.where("__on_time")
         .groupBy(key, "window_start", "window_end")
         .agg(F.count(F.lit(1)).alias("__on"))

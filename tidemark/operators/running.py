@@ -275,8 +275,10 @@ def count_window_sliding(df, key="id", order="seq", measure="vc", size=5, slide=
         Scan("__s", "sum", m),
         Scan("__nn", "count", m),
     ]
-    numbered = _scan(d, key, order, scans, width).select(
-        key, order, "__n", F.coalesce("__s", F.lit(0)).alias("__s"), "__nn"
+    numbered = materialize(
+        _scan(d, key, order, scans, width).select(
+            key, order, "__n", F.coalesce("__s", F.lit(0)).alias("__s"), "__nn"
+        )
     )
     emit = numbered.where(F.col("__n") % slide == 0)
     back = numbered.select(
