@@ -67,9 +67,9 @@ def route_by_sensor(df: DataFrame, one: str, two: str) -> DataFrame:
     return df.withColumn("route", route)
 
 
-def write_routes(routed: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write every route to its own folder (``route=<name>``) in one pass."""
-    routed.write.mode("overwrite").partitionBy("route").format(fmt).save(path)
+def write_routes(routed: DataFrame, path: str, fmt: str = "parquet", column: str = "route") -> None:
+    """Write every route to its own folder (``<column>=<name>``) in one pass."""
+    routed.write.mode("overwrite").partitionBy(column).format(fmt).save(path)
 
 
 def with_warnings(df: DataFrame, limit: int = 10) -> DataFrame:

@@ -96,3 +96,11 @@ def late_rate_per_source(spark: SparkSession, folder: str, delay: int = 3) -> Da
     return audit.groupBy("source", epoch_micros_floor_to_ts("ingest_time", 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("late"), 1)).alias("late")
     )
+
+
+def write_windows_with_late_output(spark: SparkSession, folder: str, windows_path: str, late_path: str) -> None:
+    """Write the window firings and, separately, the too-late readings."""
+    configure(spark)
+    r = readings(spark, folder)
+    L.allowed_lateness_firings(r).write.mode("overwrite").parquet(windows_path)
+    L.too_late_rows(r).select("seq", "id", "ts", "vc", "wm").write.mode("overwrite").parquet(late_path)

@@ -127,3 +127,15 @@ def udf_scalar(spark: SparkSession, folder: str) -> DataFrame:
     name = register_string_hash(spark)
     readings(spark, folder).createOrReplaceTempView("readings_for_hash")
     return spark.sql(f"SELECT seq, id, {name}(id) AS id_hash FROM readings_for_hash")
+
+
+def write_routed_outputs(spark: SparkSession, folder: str, path: str) -> None:
+    """Write each route (one, two, main) to its own folder in one pass."""
+    configure(spark)
+    X.write_routes(X.route_by_sensor(readings(spark, folder), HOT_SENSOR, SECOND_SENSOR), path)
+
+
+def write_main_and_warnings(spark: SparkSession, folder: str, path: str, limit: int = 10) -> None:
+    """Write the main output and the warnings to their own folders."""
+    configure(spark)
+    X.write_routes(X.with_warnings(readings(spark, folder), limit), path, column="output")
