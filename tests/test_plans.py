@@ -22,7 +22,9 @@ def jobs():
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]:
+            params = inspect.signature(fn).parameters
+            required = [p for p in params.values() if p.default is inspect.Parameter.empty]
+            if [p.name for p in required] == ["spark", "folder"]:
                 found.append((name, fn))
     return found
 
