@@ -17,7 +17,7 @@ join, where adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scalars import floor_to, strict_integer, valid_epoch_seconds
@@ -140,13 +140,27 @@ def thresholds_at(
     winners = usable_rules(rules).groupBy("effective_ts").agg(
         F.max_by("threshold", "rule_seq").alias("threshold")
     )
-    stats = winners.agg(F.count(F.lit(1)).alias("n"), F.max("effective_ts").alias("last")).first()
+    stats = winners.agg(
+        F.count(F.lit(1)).alias("n"), F.min("effective_ts").alias("first"), F.max("effective_ts").alias("last")
+    ).first()
     if stats["n"] == 0:
         return readings.withColumn("threshold", F.lit(0))
     last_bucket = stats["last"] - stats["last"] % bucket_seconds
-    # One row per winning rule: a window over the (checked, small) rule table.
-    ordered = Window.orderBy("effective_ts")
-    ranges = winners.withColumn("until", F.lead("effective_ts").over(ordered))
+    # Each rule holds until the next effective time: the smallest effective
+    # time after it, a scan in descending order (bucketed, so a long rule
+    # history is never ordered in one task).
+    span = stats["last"] - stats["first"] + 1
+    width = 1
+    while width * width < span:
+        width <<= 1
+    ranges = prefix_scan(
+        winners.withColumn("__neg", -F.col("effective_ts")),
+        [],
+        [F.col("__neg")],
+        "__neg",
+        [Scan("until", "min", F.col("effective_ts"), inclusive=False)],
+        max(width, 1),
+    ).drop("__neg")
     step = F.lit(bucket_seconds).cast("long")
     ranges = ranges.withColumn(
         "__bucket",

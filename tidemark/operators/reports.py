@@ -28,7 +28,8 @@ def deduplicate_messages(df: DataFrame, order: str = "seq") -> DataFrame:
 
 def hourly_stats(df: DataFrame) -> DataFrame:
     """Per sensor and event-time hour: messages and level statistics."""
-    kept = deduplicate_messages(df).where(F.col("id").isNotNull() & valid_epoch_seconds("ts"))
+    needed = df.select(*MESSAGE_KEY, "seq", "id", "ts", "vc")
+    kept = deduplicate_messages(needed).where(F.col("id").isNotNull() & valid_epoch_seconds("ts"))
     return kept.groupBy("id", floor_to(F.col("ts"), 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("cnt"),
         F.min("vc").alias("min_vc"),
