@@ -50,21 +50,33 @@ _LOCAL = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _CARRY = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 
+_WIDTHS: dict[tuple[int, str, int], int] = {}
+
+
 def bucket_width(df: DataFrame, order_col: str, min_width: int = MIN_BUCKET_WIDTH) -> int:
     """Bucket width for ``order_col``: about the square root of its range.
 
     With ``n`` distinct order values this gives about ``sqrt(n)`` buckets of
     about ``sqrt(n)`` values, balancing the per-bucket sort against the size
-    of the per-key bucket table.  Runs one small aggregate.
+    of the per-key bucket table.  Runs one small aggregate, remembered per
+    logical plan: the width only tunes the work split (any width gives the
+    same result), so a stale value after the data changed costs nothing but
+    balance.
     """
+    key = (df.semanticHash(), order_col, min_width)
+    if key in _WIDTHS:
+        return _WIDTHS[key]
     lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        return min_width
-    span = int(hi) - int(lo) + 1
     width = 1
-    while width * width < span:
-        width <<= 1
-    return max(min_width, width)
+    if lo is not None:
+        span = int(hi) - int(lo) + 1
+        while width * width < span:
+            width <<= 1
+    width = max(min_width, width)
+    if len(_WIDTHS) > 1024:
+        _WIDTHS.clear()
+    _WIDTHS[key] = width
+    return width
 
 
 def _combine(op: str, carried: Column, local: Column) -> Column:
