@@ -101,35 +101,10 @@ def allowed_lateness_firings(
         .agg(F.count(F.lit(1)).alias("__on"))
     )
 
-    # First arrival whose event time reaches end + delay: a suffix minimum of
-    # seq over distinct event seconds, probed at each window end.  The data is
-    # first reduced to one row per second, so the scan is bounded by time,
-    # not by rows.
-    per_second = (
-        df.where(valid_epoch_seconds(F.col(ts)))
-        .groupBy(F.col(ts).alias("__t"))
-        .agg(F.min(seq).alias("__minseq"))
-        .withColumn("__kind", F.lit(0))
-    )
-    probes = (
-        ontime.select((F.col("window_end") + delay).alias("__t"))
-        .distinct()
-        .withColumn("__minseq", F.lit(None).cast("long"))
-        .withColumn("__kind", F.lit(1))
-    )
-    both = per_second.unionByName(probes).withColumn("__neg_t", -F.col("__t"))
-    width2 = bucket_width(df.where(valid_epoch_seconds(F.col(ts))), ts)
-    scanned = prefix_scan(
-        both,
-        [],
-        [F.col("__neg_t"), F.col("__kind")],
-        "__neg_t",
-        [Scan("__fire", "min", F.col("__minseq"))],
-        width2,
-    )
-    fire = scanned.where(F.col("__kind") == 1).select(
-        (F.col("__t") - delay).alias("window_end"), F.col("__fire").alias("fire_seq")
+    reach = first_arrival_reaching(
+        df, ontime.select((F.col("window_end") + delay).alias("__t")).distinct(), seq, ts
     )
+    fire = reach.select((F.col("__t") - delay).alias("window_end"), "fire_seq")
     first_firing = ontime.join(fire, "window_end", "left").select(
         key, "window_start", "window_end", "fire_seq", F.col("__on").alias("cnt")
     )
@@ -146,6 +121,34 @@ def allowed_lateness_firings(
     return first_firing.unionByName(late_firings)
 
 
+def first_arrival_reaching(df: DataFrame, times: DataFrame, seq: str = "seq", ts: str = "ts") -> DataFrame:
+    """For each time ``__t`` of ``times``: the smallest ``seq`` among rows of
+    ``df`` whose valid event time is at least ``__t`` (``fire_seq``, null if
+    none) -- the arrival that first moves the watermark there.
+
+    A suffix minimum of seq over distinct event seconds, probed at each
+    time.  The rows are first reduced to one per second, so the scan is
+    bounded by the time span, not by rows.
+    """
+    valid = df.where(valid_epoch_seconds(F.col(ts)))
+    per_second = (
+        valid.groupBy(F.col(ts).alias("__t"))
+        .agg(F.min(seq).alias("__minseq"))
+        .withColumn("__kind", F.lit(0))
+    )
+    probes = times.select("__t").withColumn("__minseq", F.lit(None).cast("long")).withColumn("__kind", F.lit(1))
+    both = per_second.unionByName(probes).withColumn("__neg_t", -F.col("__t"))
+    scanned = prefix_scan(
+        both,
+        [],
+        [F.col("__neg_t"), F.col("__kind")],
+        "__neg_t",
+        [Scan("__fire", "min", F.col("__minseq"))],
+        bucket_width(valid, ts),
+    )
+    return scanned.where(F.col("__kind") == 1).select("__t", F.col("__fire").alias("fire_seq"))
+
+
 def sliding_level_counts(
     df: DataFrame, seq="seq", ts="ts", measure="vc", size=10, slide=5, delay=3, width=None
 ) -> DataFrame:
