@@ -18,8 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scalars import col_of, floor_to, valid_epoch_seconds
-from ..session import materialize
-from .scan import Scan, bucket_width, prefix_scan
 
 
 def with_event_windows(df: DataFrame, ts: str = "ts", size: int = 10, slide: int | None = None) -> DataFrame:
@@ -126,9 +124,11 @@ def sessions(
     """Per-key sessions: each row covers ``[ts, ts + gap)``; covers that
     overlap or touch merge.  ``gap`` may be a column (a per-row gap).
 
-    Rows are first reduced to one row per (key, second), so the scan that
-    finds session starts is bounded by distinct seconds, not by rows; a new
-    session starts at a second greater than every earlier cover's end.
+    Rows are first reduced to one row per (key, second) with partial
+    aggregation, so a key contributes at most one row per distinct second
+    however many readings it has; Spark's ``session_window`` then merges
+    those per-second covers.  (``width`` is accepted for symmetry with the
+    scan-based operators and unused.)
     """
     g = F.lit(gap).cast("long") if isinstance(gap, int) else col_of(gap).cast("long")
     aggs = [
@@ -138,22 +138,9 @@ def sessions(
     if measure:
         aggs.append(F.sum(F.col(measure).cast("long")).alias("__sum"))
     per_second = df.groupBy(key, ts).agg(*aggs)
-    w = width if width is not None else bucket_width(df, ts)
-    scanned = prefix_scan(
-        per_second,
-        [key],
-        [F.col(ts)],
-        ts,
-        [Scan("__reach", "max", F.col("__end"), inclusive=False)],
-        w,
-        keep_bucket=True,
+    cover = F.session_window(
+        F.timestamp_seconds(F.col(ts)), F.make_interval(secs=F.col("__end") - F.col(ts))
     )
-    starts = materialize(
-        scanned.withColumn(
-            "__start", F.when(F.col("__reach").isNull() | (F.col(ts) > F.col("__reach")), 1).otherwise(0)
-        )
-    )
-    numbered = prefix_scan(starts, [key], [F.col(ts)], ts, [Scan("__session", "sum", F.col("__start"))], w)
     out_aggs = [
         F.min(ts).alias("session_start"),
         F.max("__end").alias("session_end"),
@@ -161,4 +148,4 @@ def sessions(
     ]
     if measure:
         out_aggs.append(F.sum("__sum").alias("sum_vc"))
-    return numbered.groupBy(key, "__session").agg(*out_aggs).drop("__session")
+    return per_second.groupBy(key, cover.alias("__s")).agg(*out_aggs).drop("__s")
