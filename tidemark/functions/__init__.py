@@ -1,0 +1 @@
+"""Column expressions and user functions registered for SQL."""

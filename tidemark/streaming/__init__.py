@@ -1,0 +1 @@
+"""Restartable streaming jobs and their idempotent per-batch outputs."""
