@@ -297,3 +297,20 @@ def count_window_sliding(df, key="id", order="seq", measure="vc", size=5, slide=
         F.least(F.col("__n"), F.lit(size)).cast("long").alias("cnt"),
         F.when(nonnull > 0, F.col("__s") - F.coalesce("__bs", F.lit(0))).alias("sum_vc"),
     )
+
+
+def arrival_gaps(df, key="id", order="seq", time_col="ingest_time", min_gap_seconds=300, width=None) -> DataFrame:
+    """Per key, arrivals that follow the key's previous arrival by at least
+    ``min_gap_seconds`` of wall-clock time (outages of a sensor's feed)."""
+    d = _with_key(df, key).select(order, key, time_col)
+    t = F.unix_micros(F.col(time_col))
+    prev = F.struct(F.col(order).alias("o"), t.alias("t"))
+    out = _scan(d, key, order, [Scan("__prev", "max", prev, inclusive=False)], width)
+    gap = (t - F.col("__prev.t")) / 1_000_000
+    return out.where(F.col("__prev").isNotNull() & (gap >= min_gap_seconds)).select(
+        key,
+        order,
+        F.col("__prev.o").alias("prev_seq"),
+        F.col(time_col).alias("arrived_at"),
+        gap.cast("double").alias("gap_seconds"),
+    )

@@ -107,3 +107,9 @@ def window_count_sliding(spark: SparkSession, folder: str, size: int = 5, slide:
     """At every ``slide``-th reading, the sum over the last ``size``."""
     configure(spark)
     return R.count_window_sliding(readings(spark, folder), size=size, slide=slide)
+
+
+def sensor_gap_report(spark: SparkSession, folder: str, min_gap_seconds: int = 300) -> DataFrame:
+    """Per sensor, arrivals after a silence of at least ``min_gap_seconds``."""
+    configure(spark)
+    return R.arrival_gaps(readings(spark, folder), min_gap_seconds=min_gap_seconds)
