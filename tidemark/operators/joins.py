@@ -129,7 +129,9 @@ def thresholds_at(
     bucket_seconds: int = 3600,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Attach to each reading the threshold in force at its event time.
+    """Attach to each reading the threshold in force at its event time, and
+    the validity range of the rule that set it (``rule_from``,
+    ``rule_until``; null before any rule, ``rule_until`` null for the last).
 
     The threshold at t is the value of the usable rule with the largest
     effective time at most t (the larger ``rule_seq`` winning ties), 0 before
@@ -144,7 +146,13 @@ def thresholds_at(
         F.count(F.lit(1)).alias("n"), F.min("effective_ts").alias("first"), F.max("effective_ts").alias("last")
     ).first()
     if stats["n"] == 0:
-        return readings.withColumn("threshold", F.lit(0))
+        return readings.withColumns(
+            {
+                "threshold": F.lit(0),
+                "rule_from": F.lit(None).cast("long"),
+                "rule_until": F.lit(None).cast("long"),
+            }
+        )
     last_bucket = stats["last"] - stats["last"] % bucket_seconds
     # Each rule holds until the next effective time: the smallest effective
     # time after it, a scan in descending order (bucketed, so a long rule
@@ -188,8 +196,11 @@ def thresholds_at(
         & (ranges["__until"].isNull() | (r[ts] < ranges["__until"]))
     )
     joined = r.join(ranges, cond, "left")
-    return joined.withColumn("threshold", F.coalesce(F.col("__threshold"), F.lit(0))).drop(
-        "__rbucket", "__bucket", "__from", "__until", "__threshold"
+    return (
+        joined.withColumn("threshold", F.coalesce(F.col("__threshold"), F.lit(0)))
+        .withColumn("rule_from", F.col("__from"))
+        .withColumn("rule_until", F.col("__until"))
+        .drop("__rbucket", "__bucket", "__from", "__until", "__threshold")
     )
 
 
@@ -265,3 +276,15 @@ def interval_join_diverting_late(
         "flow",
     )
     return matches.unionByName(left_late).unionByName(right_late)
+
+
+def rule_coverage(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per threshold in force (each winning rule, plus the default 0 before
+    the first rule): its validity range, the readings with a time and a
+    level that fell in it, and how many of them alerted."""
+    r = readings.where(F.col("ts").isNotNull() & F.col("vc").isNotNull())
+    with_t = thresholds_at(r, rules)
+    return with_t.groupBy("rule_from", "rule_until", "threshold").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("vc") > F.col("threshold"), 1)).alias("alerts"),
+    )

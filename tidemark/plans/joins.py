@@ -95,3 +95,9 @@ def site_hourly_levels(spark: SparkSession, folder: str) -> DataFrame:
             F.avg("vc").alias("avg_vc"),
         )
     )
+
+
+def rule_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per threshold rule in force: validity range, readings and alerts."""
+    configure(spark)
+    return J.rule_coverage(readings(spark, folder), thresholds(spark, folder))
