@@ -94,3 +94,29 @@ def test_keyed_messages(spark):
 def test_custom_sink_plan_reads_back_everything(spark, small_folder):
     out = io.custom_sink_writer(spark, small_folder)
     assert out.count() == readings(spark, small_folder).count()
+
+
+def test_line_numbers_exact_when_files_are_split(spark):
+    from tidemark.sources.text import read_text_lines
+
+    root = tempfile.mkdtemp(prefix="split-text-")
+    os.makedirs(os.path.join(root, "sub"))
+    # Made-up note lines, including empty ones and lines of spaces.
+    files = {
+        "a.txt": [f"line {i} " + "x" * (i % 7) for i in range(300)],
+        "sub/b.txt": ["", "  ", "tail", ""] * 40,
+    }
+    for name, lines in files.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        raw = spark.read.option("recursiveFileLookup", "true").text(root)
+        assert raw.rdd.getNumPartitions() > 4
+        out = read_text_lines(spark, root, root=root)
+        got = sorted((r.file_name, r.line_no, r.line) for r in out.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    expected = sorted((name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines))
+    assert got == expected
