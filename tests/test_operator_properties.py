@@ -58,3 +58,28 @@ def test_interval_join_matches_nested_loop(spark, left, right, lo, hi, bucket):
         if k1 == k2 and t1 + lo <= t2 <= t1 + hi
     )
     assert got == expected
+
+
+keyed_levels = st.lists(
+    st.tuples(st.sampled_from(["hot", "hot", "a", None]), st.one_of(st.none(), st.integers(-5, 9))),
+    min_size=1,
+    max_size=25,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=keyed_levels, k=st.integers(1, 4), width=st.integers(1, 8))
+def test_running_top_k_matches_sorting_model(spark, rows, k, width):
+    from tidemark.operators.running import running_top_k
+
+    df = spark.createDataFrame([(i, key, v) for i, (key, v) in enumerate(rows)], "seq long, id string, vc int")
+    got = {r.seq: list(r.top) for r in running_top_k(df, k=k, width=width).collect()}
+    expected, seen = {}, {}
+    for i, (key, v) in enumerate(rows):
+        if key is None:
+            continue
+        seen.setdefault(key, [])
+        if v is not None:
+            seen[key].append(v)
+        expected[i] = sorted(seen[key], reverse=True)[:k]
+    assert got == expected
