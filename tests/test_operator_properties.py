@@ -83,3 +83,35 @@ def test_running_top_k_matches_sorting_model(spark, rows, k, width):
             seen[key].append(v)
         expected[i] = sorted(seen[key], reverse=True)[:k]
     assert got == expected
+
+
+ttl_rows = st.lists(
+    st.tuples(st.sampled_from(["hot", "hot", "a"]), st.integers(0, 8), st.one_of(st.none(), st.integers(0, 30))),
+    min_size=1,
+    max_size=25,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ttl_rows, width=st.integers(1, 8))
+def test_last_value_ttl_matches_simulation(spark, rows, width):
+    import datetime as dt
+
+    from tidemark.operators.running import last_value_ttl
+
+    base = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    clock, data = {}, []
+    for i, (key, step, vc) in enumerate(rows):
+        clock[key] = clock.get(key, 0) + step
+        data.append((i, key, vc, base + dt.timedelta(seconds=clock[key])))
+    df = spark.createDataFrame(data, "seq long, id string, vc int, ingest_time timestamp")
+    got = {r.seq: r.prev_value for r in last_value_ttl(df, ttl_seconds=5, level=10, width=width).collect()}
+    expected, stored, last_seen = {}, {}, {}
+    for i, key, vc, t in data:
+        value = stored.get(key)
+        if key not in last_seen or (t - last_seen[key]).total_seconds() >= 5:
+            value = None
+        expected[i] = value
+        last_seen[key] = t
+        stored[key] = vc if vc is not None and vc > 10 else value
+    assert got == expected
