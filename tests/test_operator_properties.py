@@ -115,3 +115,43 @@ def test_last_value_ttl_matches_simulation(spark, rows, width):
         last_seen[key] = t
         stored[key] = vc if vc is not None and vc > 10 else value
     assert got == expected
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=keyed_levels, width=st.integers(1, 8))
+def test_changelog_matches_model(spark, rows, width):
+    from tidemark.operators.running import changelog
+
+    df = spark.createDataFrame([(i, key, v) for i, (key, v) in enumerate(rows)], "seq long, id string, vc int")
+    got = sorted(tuple(r) for r in changelog(df, width=width).collect())
+    expected, sums = [], {}
+    for i, (key, v) in enumerate(rows):
+        first = key not in sums
+        before = sums.get(key)
+        after = before if v is None else (before or 0) + v
+        sums[key] = after
+        if first:
+            expected.append((i, "+I", key, after))
+        elif after != before:
+            expected += [(i, "-U", key, before), (i, "+U", key, after)]
+    assert got == sorted(expected)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=keyed_levels, size=st.integers(1, 5), slide=st.integers(1, 3), width=st.integers(1, 8))
+def test_count_window_sliding_matches_model(spark, rows, size, slide, width):
+    from tidemark.operators.running import count_window_sliding
+
+    df = spark.createDataFrame([(i, key, v) for i, (key, v) in enumerate(rows)], "seq long, id string, vc int")
+    got = sorted(tuple(r) for r in count_window_sliding(df, size=size, slide=slide, width=width).collect())
+    expected, seen = [], {}
+    for i, (key, v) in enumerate(rows):
+        if key is None:
+            continue
+        seen.setdefault(key, []).append(v)
+        n = len(seen[key])
+        if n % slide == 0:
+            last = seen[key][-size:]
+            values = [x for x in last if x is not None]
+            expected.append((key, i, len(last), sum(values) if values else None))
+    assert got == sorted(expected)
