@@ -155,3 +155,29 @@ def test_count_window_sliding_matches_model(spark, rows, size, slide, width):
             values = [x for x in last if x is not None]
             expected.append((key, i, len(last), sum(values) if values else None))
     assert got == sorted(expected)
+
+
+rule_rows = st.lists(
+    st.tuples(st.integers(0, 60), st.sampled_from(["5", "12", "-3", "x", None, "20", " 7"])),
+    min_size=0,
+    max_size=8,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rules=rule_rows, times=st.lists(st.integers(-10, 90), min_size=1, max_size=20), bucket=st.integers(1, 15))
+def test_thresholds_at_matches_model(spark, rules, times, bucket):
+    from tidemark.operators.joins import thresholds_at
+
+    rule_df = spark.createDataFrame(
+        [(i + 1, t, v, None) for i, (t, v) in enumerate(rules)],
+        "rule_seq long, effective_ts long, value string, sent_at timestamp",
+    )
+    readings = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "seq long, ts long")
+    got = {r.seq: r.threshold for r in thresholds_at(readings, rule_df, bucket_seconds=bucket).collect()}
+    usable = [(t, i + 1, int(v)) for i, (t, v) in enumerate(rules) if v is not None and v.lstrip("+-").isdigit() and v == v.strip()]
+    expected = {}
+    for i, t in enumerate(times):
+        candidates = [u for u in usable if u[0] <= t]
+        expected[i] = max(candidates)[2] if candidates else 0
+    assert got == expected
