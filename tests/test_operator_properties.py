@@ -181,3 +181,40 @@ def test_thresholds_at_matches_model(spark, rules, times, bucket):
         candidates = [u for u in usable if u[0] <= t]
         expected[i] = max(candidates)[2] if candidates else 0
     assert got == expected
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "a", None]), st.integers(0, 40)), min_size=1, max_size=25),
+    width=st.integers(1, 8),
+)
+def test_allowed_lateness_matches_simulation(spark, rows, width):
+    from tidemark.operators.lateness import allowed_lateness_firings
+
+    base = 1_700_000_000
+    df = spark.createDataFrame(
+        [(i, key, base + t, 1) for i, (key, t) in enumerate(rows)], "seq long, id string, ts long, vc int"
+    )
+    got = [tuple(r) for r in allowed_lateness_firings(df, size=10, delay=3, lateness=2, width=width).collect()]
+
+    windows, firings, high = {}, [], None
+    for i, (key, t) in enumerate(rows):
+        ts = base + t
+        wm = None if high is None else high - 3
+        if key is not None:
+            start = ts - ts % 10
+            w = windows.setdefault((key, start), {"on": 0, "rev": 0, "fired": False})
+            if wm is None or wm < start + 10:
+                w["on"] += 1
+            elif wm < start + 12:
+                w["rev"] += 1
+                firings.append((key, start, start + 10, i, w["on"] + w["rev"]))
+        high = ts if high is None else max(high, ts)
+        for (k, s), w in windows.items():
+            if w["on"] and not w["fired"] and high - 3 >= s + 10:
+                w["fired"] = True
+                firings.append((k, s, s + 10, i, w["on"]))
+    for (k, s), w in windows.items():
+        if w["on"] and not w["fired"]:
+            firings.append((k, s, s + 10, None, w["on"]))
+    assert sorted(got, key=repr) == sorted(firings, key=repr)
