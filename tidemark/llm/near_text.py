@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.blocks import compare_in_groups, two_blocks
 from tidemark.llm.common import document_key, stored
 from tidemark.llm.graph import connected_components
-from tidemark.llm.shingles import set_id, shingle_set
+from tidemark.llm.shingles import set_id, shingle_sets
 from tidemark.session import ship_package
 
 # Largest set size that may count as small; pairs grow with the square of the size.
@@ -72,7 +72,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``doc_key``, ``size`` of its set and ``set_id``."""
 
     def describe(part: pd.DataFrame) -> pd.DataFrame:
-        sets = part["text"].map(shingle_set)
+        sets = pd.Series(shingle_sets(part["text"]), index=part.index, dtype=object)
         return pd.DataFrame(
             {
                 "doc_id": part["doc_id"],
@@ -91,7 +91,7 @@ def first_shingles(docs: DataFrame, percent: int) -> DataFrame:
     """The first shingles of every document's set: ``shingle``, ``set_id``."""
 
     def describe(part: pd.DataFrame) -> pd.DataFrame:
-        sets = [s for s in part["text"].map(shingle_set) if len(s)]
+        sets = [s for s in shingle_sets(part["text"]) if len(s)]
         firsts = [s[: missing_allowed(len(s), percent) + extra_first(len(s))] for s in sets]
         if not firsts:
             return pd.DataFrame({"shingle": [], "set_id": []}, dtype="int64")
@@ -182,7 +182,7 @@ def full_sets(docs: DataFrame, candidates: DataFrame, counts: DataFrame) -> Data
 
     def describe(part: pd.DataFrame) -> pd.DataFrame:
         found = {}
-        for shingles in part["text"].map(shingle_set):
+        for shingles in shingle_sets(part["text"]):
             name = set_id(shingles)
             place = name % FILTER_BITS
             if bits.value[place >> 3] >> (place & 7) & 1:

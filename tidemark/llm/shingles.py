@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -52,26 +53,54 @@ def word_starts(inside: np.ndarray) -> np.ndarray:
     return opens
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """One number per word (a run of anything but ASCII white space), in order."""
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
-    inside = ~IS_SPACE[data]
-    return piece_hashes(data, inside, word_starts(inside))[0]
+def word_hashes(texts: list[str]) -> list[np.ndarray]:
+    """For each text one number per word (a run of anything but ASCII white space), in order."""
+    found: list[np.ndarray] = []
+    for part in parts([text.encode("utf-8", "surrogatepass") for text in texts]):
+        data = np.frombuffer(b"\n".join(part), dtype=np.uint8)
+        inside = ~IS_SPACE[data]
+        opens = word_starts(inside)
+        hashes, _ = piece_hashes(data, inside, opens)
+        found += np.split(hashes, text_bounds(part, np.flatnonzero(opens))[1:])
+    return found
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of all 5-word shingles.
+def parts(texts: list[bytes], size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """Texts in lists of about ``size`` bytes, to be worked on together."""
+    held: list[bytes] = []
+    total = 0
+    for text in texts:
+        held.append(text)
+        total += len(text)
+        if total >= size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
+def text_bounds(texts: list[bytes], starts: np.ndarray) -> np.ndarray:
+    """Number of the first piece of each of the joined ``texts``, from where the pieces start."""
+    lengths = np.array([len(text) + 1 for text in texts])
+    return np.searchsorted(starts, np.cumsum(lengths) - lengths)
+
+
+def shingle_sets(texts: Iterable[str | None]) -> list[np.ndarray]:
+    """Sorted distinct hashes of all 5-word shingles of each text.
 
     A text of fewer words is one shingle; one without words has none.
     """
-    words = word_hashes(text or "")
-    if not len(words):
-        return np.empty(0, dtype=np.int64)
-    size = min(len(words), WORDS_PER_SHINGLE)
-    total = np.zeros(len(words) - size + 1, dtype=np.uint64)
-    for k in range(size):
-        total = total * SHINGLE_STEP + words[k : len(words) - size + 1 + k]
-    return np.unique(mixed(total + np.uint64(size)).view(np.int64))
+    found = []
+    for words in word_hashes([text or "" for text in texts]):
+        if not len(words):
+            found.append(np.empty(0, dtype=np.int64))
+            continue
+        size = min(len(words), WORDS_PER_SHINGLE)
+        total = np.zeros(len(words) - size + 1, dtype=np.uint64)
+        for k in range(size):
+            total = total * SHINGLE_STEP + words[k : len(words) - size + 1 + k]
+        found.append(np.unique(mixed(total + np.uint64(size)).view(np.int64)))
+    return found
 
 
 def set_id(shingles: np.ndarray) -> int:
