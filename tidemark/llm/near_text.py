@@ -50,7 +50,7 @@ def missing_allowed(size: np.ndarray | int, percent: int):
 
 def extra_first(size: np.ndarray | int):
     """Shingles that similar sets must share among their first ones in step 1."""
-    return 1 + size // 50
+    return 1 + size // 12
 
 
 def map_texts(docs: DataFrame, rows_of: Callable, schema: str) -> DataFrame:
@@ -243,15 +243,36 @@ def meeting_keys(sets: DataFrame, percent: int) -> DataFrame:
     return small.union(large)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets reach the similarity."""
-    side = lambda name: sets.select(
-        F.col("set_id").alias(name), F.col("shingles").alias(f"in_{name}"), F.col("size").alias(f"size_{name}")
+def verified(pairs: DataFrame, sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets reach the similarity.
+
+    Sketches (``known``) rule out most pairs first.  What remains is stored, so
+    that its size is known: if it is small, the large table of sets stays in place
+    and only the sets that occur in pairs are moved.
+    """
+    sketch = lambda name: known.toDF(name, f"size_{name}", f"sketch_{name}")
+    apart = F.aggregate(
+        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0),
+        lambda total, n: total + n,
+    )
+    possible = stored(
+        pairs.join(sketch("a"), "a")
+        .join(sketch("b"), "b")
+        .filter((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+        .select("a", "b"),
+        "possible-links",
+    )
+    side = lambda name: possible.join(
+        sets.select(
+            F.col("set_id").alias(name), F.col("shingles").alias(f"in_{name}"), F.col("size").alias(f"size_{name}")
+        ),
+        name,
     )
     common = F.size(F.array_intersect("in_a", "in_b"))
     return (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
+        side("a")
+        .join(side("b"), ["a", "b"])
         .filter(100 * common >= percent * (F.col("size_a") + F.col("size_b") - common))
         .select("a", "b")
     )
@@ -288,11 +309,11 @@ def sketches(sets: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             flips = [np.bincount(s & (SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1 for s in batch["shingles"]]
-            packed = [np.packbits(f.astype(np.uint8)).tobytes() for f in flips]
+            packed = [np.packbits(f.astype(np.uint8)).view(np.int64) for f in flips]
             yield pd.DataFrame({"member": batch["set_id"], "size": batch["size"], "sketch": packed})
 
     return sets.select("set_id", "size", "shingles").mapInPandas(
-        describe, "member long, size long, sketch binary"
+        describe, "member long, size long, sketch array<long>"
     )
 
 
@@ -306,7 +327,7 @@ def possible_links(percent: int, closest: bool) -> Callable[[pd.DataFrame], pd.D
         left, right, _ = two_blocks(rows)
         if left.empty or right.empty:
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        bits = lambda part: np.frombuffer(b"".join(part["sketch"]), dtype=np.uint64).reshape(len(part), -1)
+        bits = lambda part: np.stack(part["sketch"].to_list()).view(np.uint64)
         a_bits, b_bits = bits(left), bits(right)
         apart = sum(
             np.bitwise_count(a_bits[:, k, None] ^ b_bits[None, :, k]).astype(np.int32) for k in range(a_bits.shape[1])
@@ -344,11 +365,11 @@ def crossing_pairs(placed: DataFrame) -> DataFrame:
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Components of similar sets: ``node``, ``component``; sets without a partner are left out."""
     keys = stored(meeting_keys(sets, percent), "meeting-keys")
-    links = stored(verified(first_partners(keys), sets, percent), "near-links")
-    groups = connected_components(links)
     known = stored(sketches(sets), "sketches")
-    # Two rounds join most of what belongs together; the last one compares all that is still apart.
-    for closest in (True, True, False):
+    links = stored(verified(first_partners(keys), sets, known, percent), "near-links")
+    groups = connected_components(links)
+    # One more round joins most of what belongs together; the last one compares all that is still apart.
+    for closest in (True, False):
         component = F.coalesce("component", "set_id").alias("component")
         placed = keys.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
             "key", "set_id", component
@@ -370,7 +391,7 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
         ).distinct()
         if not closest:
             pairs = pairs.union(crossing_pairs(placed)).distinct()
-        links = stored(links.union(verified(pairs, sets, percent)), "near-links")
+        links = stored(links.union(verified(pairs, sets, known, percent)), "near-links")
         groups = connected_components(links)
     return groups
 
