@@ -36,7 +36,7 @@ def _decimal_digit_tables() -> tuple[str, str]:
 
 UNICODE_DIGITS, UNICODE_DIGIT_VALUES = _decimal_digit_tables()
 
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def col_of(c: Column | str) -> Column:
