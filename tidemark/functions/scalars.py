@@ -60,49 +60,34 @@ def ascii_digits(text: Column | str) -> Column:
     return F.translate(col_of(text), UNICODE_DIGITS, UNICODE_DIGIT_VALUES)
 
 
+def is_integer_text(text: Column | str) -> Column:
+    """True for an optional sign and decimal digits only, whatever the size of the number."""
+    return ascii_digits(text).rlike(_INTEGER_PATTERN)
+
+
 def strict_integer(text: Column | str, type_name: str = "int") -> Column:
     """Parse text that is an optional sign and decimal digits only.
 
     Padding, decimals, words and empty text give null, as do values that
     do not fit ``type_name`` (``int`` or ``bigint``).
     """
-    normal = ascii_digits(text)
-    return F.when(normal.rlike(_INTEGER_PATTERN), normal.try_cast(type_name))
+    return F.when(is_integer_text(text), ascii_digits(text).try_cast(type_name))
 
 
 # Java's String.hashCode: h = 31*h + c over UTF-16 code units, kept modulo
 # 2^32 and read as a signed 32-bit value.  ``{s}`` is the string argument.
+# The text is cut into its code units once, so the work is linear in its length.
 JAVA_STRING_HASH_SQL = (
-    "CAST(CASE WHEN {s} IS NULL THEN NULL "
-    "WHEN {s} = '' THEN 0 "
-    "ELSE pmod(aggregate("
-    "sequence(0, length(hex(encode({s}, 'UTF-16BE'))) div 4 - 1), 0L, "
-    "(h, i) -> pmod(h * 31 + CAST(conv(substr(hex(encode({s}, 'UTF-16BE')), i * 4 + 1, 4), 16, 10) AS BIGINT), 4294967296L)"
-    ") + 2147483648L, 4294967296L) - 2147483648L END AS INT)"
+    "CAST(pmod(aggregate("
+    "regexp_extract_all(hex(encode({s}, 'UTF-16BE')), '....', 0), 0L, "
+    "(h, unit) -> pmod(h * 31 + CAST(conv(unit, 16, 10) AS BIGINT), 4294967296L)"
+    ") + 2147483648L, 4294967296L) - 2147483648L AS INT)"
 )
 
 
-def java_string_hash(s: Column | str) -> Column:
+def java_string_hash(column: str) -> Column:
     """Signed 32-bit Java ``String.hashCode`` of a string column."""
-    c = col_of(s)
-    hx = F.hex(F.encode(c, "UTF-16BE"))
-    units = F.length(hx) / 4
-    idx = F.sequence(F.lit(0), (units - 1).cast("int"))
-    mod = F.lit(4294967296)
-    h = F.aggregate(
-        idx,
-        F.lit(0).cast("long"),
-        lambda acc, i: F.pmod(
-            acc * 31 + F.conv(F.substr(hx, i * 4 + 1, F.lit(4)), 16, 10).cast("long"), mod
-        ),
-    )
-    signed = F.pmod(h + F.lit(2147483648), mod) - F.lit(2147483648)
-    return (
-        F.when(c.isNull(), F.lit(None))
-        .when(F.length(hx) == 0, F.lit(0))
-        .otherwise(signed)
-        .cast("int")
-    )
+    return F.expr(JAVA_STRING_HASH_SQL.format(s=f"`{column}`"))
 
 
 def split_tokens(text: Column | str) -> Column:

@@ -10,9 +10,9 @@
 * As-of join with a rule stream: the rule table is reduced to validity
   ranges, cut into time buckets, and joined on the bucket.
 
-A registry or rule table is broadcast only after its row count has been
-checked against a limit; beyond the limit the same join runs as a shuffle
-join, where adaptive execution splits skewed keys.
+Registry and rule tables carry no broadcast hint: Spark sends a side to every
+task only while its size in bytes allows, and otherwise shuffles, where adaptive
+execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -20,23 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.scalars import floor_to, strict_integer, valid_epoch_seconds
+from ..functions.scalars import floor_to, is_integer_text, strict_integer, valid_epoch_seconds
 from ..session import materialize
 from .scan import Scan, bucket_width, prefix_scan
 
-# Largest table (in rows) sent whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``limit`` rows.
-
-    Counting runs one job over the (small) table; a larger table is left to
-    a shuffle join.
-    """
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
 def interval_join(
     left: DataFrame,
     right: DataFrame,
@@ -114,7 +101,7 @@ def rejected_rules(rules: DataFrame) -> DataFrame:
     parsed = rules.withColumn("__v", strict_integer(F.col("value"), "int"))
     reason = (
         F.when(F.col("value").isNull(), "missing value")
-        .when(F.col("value").try_cast("bigint").isNotNull() & F.col("__v").isNull(), "out of 32-bit range")
+        .when(is_integer_text("value"), "out of 32-bit range")
         .otherwise("not an integer")
     )
     return parsed.where(F.col("__v").isNull()).select(
@@ -123,11 +110,7 @@ def rejected_rules(rules: DataFrame) -> DataFrame:
 
 
 def thresholds_at(
-    readings: DataFrame,
-    rules: DataFrame,
-    ts: str = "ts",
-    bucket_seconds: int = 3600,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    readings: DataFrame, rules: DataFrame, ts: str = "ts", bucket_seconds: int | None = None
 ) -> DataFrame:
     """Attach to each reading the threshold in force at its event time, and
     the validity range of the rule that set it (``rule_from``,
@@ -137,15 +120,18 @@ def thresholds_at(
     effective time at most t (the larger ``rule_seq`` winning ties), 0 before
     any rule.  Winning rules become validity ranges ``[from, until)``; each
     range is listed under every time bucket it overlaps, and readings find
-    their range by bucket equality plus the range test.
+    their range by bucket equality plus the range test.  A bucket is as wide as
+    the average range, so the listed table has at most about twice as many rows
+    as there are rules, however far apart they lie.  The last rule has no end;
+    its readings need no join.
     """
     winners = usable_rules(rules).groupBy("effective_ts").agg(
         F.max_by("threshold", "rule_seq").alias("threshold")
     )
-    stats = winners.agg(
-        F.count(F.lit(1)).alias("n"), F.min("effective_ts").alias("first"), F.max("effective_ts").alias("last")
+    n, first, last, last_threshold = winners.agg(
+        F.count(F.lit(1)), F.min("effective_ts"), F.max("effective_ts"), F.max_by("threshold", "effective_ts")
     ).first()
-    if stats["n"] == 0:
+    if n == 0:
         return readings.withColumns(
             {
                 "threshold": F.lit(0),
@@ -153,57 +139,42 @@ def thresholds_at(
                 "rule_until": F.lit(None).cast("long"),
             }
         )
-    last_bucket = stats["last"] - stats["last"] % bucket_seconds
-    # Each rule holds until the next effective time: the smallest effective
-    # time after it, a scan in descending order (bucketed, so a long rule
-    # history is never ordered in one task).
-    span = stats["last"] - stats["first"] + 1
-    width = 1
-    while width * width < span:
-        width <<= 1
-    ranges = prefix_scan(
-        winners.withColumn("__neg", -F.col("effective_ts")),
-        [],
-        [F.col("__neg")],
-        "__neg",
-        [Scan("until", "min", F.col("effective_ts"), inclusive=False)],
-        max(width, 1),
-    ).drop("__neg")
-    step = F.lit(bucket_seconds).cast("long")
-    ranges = ranges.withColumn(
-        "__bucket",
-        F.explode(
-            F.sequence(
-                floor_to(F.col("effective_ts"), bucket_seconds),
-                floor_to(F.coalesce(F.col("until") - 1, F.col("effective_ts")), bucket_seconds),
-                step,
-            )
-        ),
-    ).select(
+    span = last - first + 1
+    step = bucket_seconds or -(-span // n)
+    ranges = rule_ranges(winners, span).select(
         F.col("effective_ts").alias("__from"),
         F.col("until").alias("__until"),
         F.col("threshold").alias("__threshold"),
-        "__bucket",
-    )
-    if stats["n"] <= broadcast_limit:
-        ranges = F.broadcast(ranges)
-    r = readings.withColumn(
-        "__rbucket", F.least(floor_to(F.col(ts), bucket_seconds), F.lit(last_bucket).cast("long"))
-    )
-    cond = (
-        (r["__rbucket"] == ranges["__bucket"])
-        & (r[ts] >= ranges["__from"])
-        & (ranges["__until"].isNull() | (r[ts] < ranges["__until"]))
+        F.explode(
+            F.sequence(floor_to("effective_ts", step), floor_to(F.col("until") - 1, step), F.lit(step).cast("long"))
+        ).alias("__bucket"),
     )
-    joined = r.join(ranges, cond, "left")
+    r = readings.withColumn("__rbucket", floor_to(ts, step))
+    cond = (r["__rbucket"] == ranges["__bucket"]) & (r[ts] >= ranges["__from"]) & (r[ts] < ranges["__until"])
+    in_last = F.col(ts) >= last
     return (
-        joined.withColumn("threshold", F.coalesce(F.col("__threshold"), F.lit(0)))
-        .withColumn("rule_from", F.col("__from"))
+        r.join(ranges, cond, "left")
+        .withColumn("threshold", F.when(in_last, F.lit(last_threshold)).otherwise(F.coalesce("__threshold", F.lit(0))))
+        .withColumn("rule_from", F.when(in_last, F.lit(last).cast("long")).otherwise(F.col("__from")))
         .withColumn("rule_until", F.col("__until"))
         .drop("__rbucket", "__bucket", "__from", "__until", "__threshold")
     )
 
 
+def rule_ranges(winners: DataFrame, span: int) -> DataFrame:
+    """Rules with ``until``, the next effective time; the last rule is left out.
+
+    This is the smallest effective time after each rule: a scan in descending
+    order, bucketed so that a long rule history is never ordered in one task.
+    """
+    width = 1
+    while width * width < span:
+        width <<= 1
+    scan = Scan("until", "min", F.col("effective_ts"), inclusive=False)
+    backwards = winners.withColumn("__neg", -F.col("effective_ts"))
+    return prefix_scan(backwards, [], [F.col("__neg")], "__neg", [scan], width).where("until is not null").drop("__neg")
+
+
 def threshold_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Readings whose level exceeds the threshold in force at their time."""
     r = readings.where(F.col("ts").isNotNull() & F.col("vc").isNotNull())

@@ -18,6 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scalars import col_of, floor_to, valid_epoch_seconds
+from ..session import materialize
+from .scan import Scan, prefix_scan
+
+# Seconds of one key's history that one task merges into sessions, about 1.5 days.
+SESSION_RANGE = 1 << 17
 
 
 def with_event_windows(df: DataFrame, ts: str = "ts", size: int = 10, slide: int | None = None) -> DataFrame:
@@ -119,33 +124,36 @@ def sessions(
     ts: str = "ts",
     gap: int | Column = 5,
     measure: str | None = "vc",
-    width: int | None = None,
+    width: int = SESSION_RANGE,
 ) -> DataFrame:
     """Per-key sessions: each row covers ``[ts, ts + gap)``; covers that
     overlap or touch merge.  ``gap`` may be a column (a per-row gap).
 
-    Rows are first reduced to one row per (key, second) with partial
-    aggregation, so a key contributes at most one row per distinct second
-    however many readings it has; Spark's ``session_window`` then merges
-    those per-second covers.  (``width`` is accepted for symmetry with the
-    scan-based operators and unused.)
+    Rows are first reduced to one row per (key, second), and these are merged
+    inside time ranges of ``width`` seconds, so a hot key's history is spread
+    over many tasks.  Only the merged pieces are then joined across ranges, by
+    bucketed scans.  Rows without a key are left out.
     """
     g = F.lit(gap).cast("long") if isinstance(gap, int) else col_of(gap).cast("long")
-    aggs = [
-        F.count(F.lit(1)).alias("__cnt"),
-        F.max(F.col(ts) + g).alias("__end"),
-    ]
+    aggs = [F.count(F.lit(1)).alias("cnt"), F.max(F.col(ts) + g).alias("session_end")]
+    totals = ["cnt"]
     if measure:
-        aggs.append(F.sum(F.col(measure).cast("long")).alias("__sum"))
-    per_second = df.groupBy(key, ts).agg(*aggs)
+        aggs.append(F.sum(F.col(measure).cast("long")).alias("sum_vc"))
+        totals.append("sum_vc")
+    per_second = df.where(F.col(key).isNotNull()).groupBy(key, ts).agg(*aggs)
+    merged = [F.max("session_end").alias("session_end"), *[F.sum(c).cast("long").alias(c) for c in totals]]
     cover = F.session_window(
-        F.timestamp_seconds(F.col(ts)), F.make_interval(secs=F.col("__end") - F.col(ts))
+        F.timestamp_seconds(F.col(ts)), F.make_interval(secs=F.col("session_end") - F.col(ts))
+    )
+    pieces = materialize(
+        per_second.groupBy(key, floor_to(ts, width).alias("__range"), cover.alias("__cover"))
+        .agg(F.min(ts).alias("session_start"), *merged)
+        .drop("__range", "__cover")
+    )
+    in_order = lambda rows, scan: prefix_scan(rows, [key], ["session_start"], "session_start", [scan], width, keep_bucket=True)
+    reached = in_order(pieces, Scan("__reach", "max", F.col("session_end"), inclusive=False))
+    opens = F.when(F.col("__reach").isNull() | (F.col("session_start") > F.col("__reach")), F.col("session_start"))
+    numbered = in_order(reached.withColumn("__opens", opens), Scan("__first", "max", F.col("__opens")))
+    return (
+        numbered.groupBy(key, "__first").agg(*merged).withColumnRenamed("__first", "session_start")
     )
-    out_aggs = [
-        F.min(ts).alias("session_start"),
-        F.max("__end").alias("session_end"),
-        F.sum("__cnt").cast("long").alias("cnt"),
-    ]
-    if measure:
-        out_aggs.append(F.sum("__sum").alias("sum_vc"))
-    return per_second.groupBy(key, cover.alias("__s")).agg(*out_aggs).drop("__s")

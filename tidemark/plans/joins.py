@@ -15,10 +15,8 @@ from ..sources.tables import flow_readings, readings, sensor_sites, thresholds
 def join_unbounded(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading with every registry link of its sensor."""
     configure(spark)
-    sites = J.broadcast_if_small(
-        sensor_sites(spark, folder).select(
-            F.col("sensor_id").alias("id"), "link_id", "site_id"
-        )
+    sites = sensor_sites(spark, folder).select(
+        F.col("sensor_id").alias("id"), "link_id", "site_id"
     )
     r = readings(spark, folder).where(F.col("id").isNotNull()).select("seq", "id", "vc")
     return r.join(sites, "id").select("seq", "link_id", "id", "vc", "site_id")
@@ -60,10 +58,8 @@ def alerts_with_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Threshold alerts with the sites of their sensor (kept without one)."""
     configure(spark)
     alerts = J.threshold_alerts(readings(spark, folder), thresholds(spark, folder))
-    sites = J.broadcast_if_small(
-        sensor_sites(spark, folder).select(
-            F.col("sensor_id").alias("id"), "link_id", "site_id", "site_name"
-        )
+    sites = sensor_sites(spark, folder).select(
+        F.col("sensor_id").alias("id"), "link_id", "site_id", "site_name"
     )
     return alerts.join(sites, "id", "left").select(
         "seq", "id", "vc", "threshold", "link_id", "site_id", "site_name"
@@ -81,18 +77,20 @@ def udaf_weighted_avg(spark: SparkSession, folder: str, lo: int = -2, hi: int =
 def site_hourly_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Per site and event-time hour: readings, sensors and mean level."""
     configure(spark)
-    links = J.broadcast_if_small(
-        sensor_sites(spark, folder).select(F.col("sensor_id").alias("id"), "site_id").distinct()
-    )
+    links = sensor_sites(spark, folder).select(F.col("sensor_id").alias("id"), "site_id").distinct()
     r = readings(spark, folder).where(F.col("id").isNotNull() & valid_epoch_seconds("ts"))
-    r = r.select("id", (F.col("ts") - F.pmod("ts", F.lit(3600))).alias("hour_start"), "vc")
+    hour = (F.col("ts") - F.pmod("ts", F.lit(3600))).alias("hour_start")
+    # One row per sensor and hour before the join, so that it multiplies no readings.
+    hourly = r.groupBy("id", hour).agg(
+        F.count(F.lit(1)).alias("n"), F.count("vc").alias("n_vc"), F.sum(F.col("vc").cast("long")).alias("sum_vc")
+    )
     return (
-        r.join(links, "id")
+        hourly.join(links, "id")
         .groupBy("site_id", "hour_start")
         .agg(
-            F.count(F.lit(1)).alias("cnt"),
-            F.count_distinct("id").alias("sensors"),
-            F.avg("vc").alias("avg_vc"),
+            F.sum("n").alias("cnt"),
+            F.count(F.lit(1)).alias("sensors"),
+            F.try_divide(F.sum("sum_vc"), F.sum("n_vc")).alias("avg_vc"),
         )
     )
 

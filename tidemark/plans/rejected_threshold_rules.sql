@@ -3,7 +3,7 @@ WITH p AS (
   SELECT *, translate(value, '{unicode_digits}', '{unicode_digit_values}') AS t FROM thresholds)
 SELECT rule_seq, effective_ts, value,
        CASE WHEN value IS NULL THEN 'missing value'
-            WHEN TRY_CAST(value AS BIGINT) IS NOT NULL THEN 'out of 32-bit range'
+            WHEN regexp_matches(t, '^[+-]?[0-9]+$') THEN 'out of 32-bit range'
             ELSE 'not an integer' END AS reason
 FROM p
 WHERE NOT COALESCE(regexp_matches(t, '^[+-]?[0-9]+$') AND TRY_CAST(t AS INTEGER) IS NOT NULL, false)
