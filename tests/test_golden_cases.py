@@ -247,3 +247,34 @@ def test_weighted_average_of_scores(spark):
     assert abs(got["zs"] - 980 / 11) < 1e-9
     assert got["ls"] == 75.0
     assert got["zero"] is None
+
+
+def test_rejected_rules_name_the_reason(spark):
+    # Made-up rule values, among them full-width digits.
+    reasons = {
+        " 20": "not an integer",
+        "2.5": "not an integer",
+        "high": "not an integer",
+        "": "not an integer",
+        None: "missing value",
+        "2147483648": "out of 32-bit range",
+        "99999999999999999999": "out of 32-bit range",
+        "\uff19" * 12: "out of 32-bit range",
+    }
+    rules = spark.createDataFrame(
+        [(i, i, value, None) for i, value in enumerate([*reasons, "20"])],
+        "rule_seq bigint, effective_ts bigint, value string, sent_at timestamp",
+    )
+    assert {r.value: r.reason for r in J.rejected_rules(rules).collect()} == reasons
+
+
+def test_far_off_rule_does_not_multiply_the_rule_table(spark):
+    rules = spark.createDataFrame(
+        [(1, 0, "5", None), (2, 1_700_000_000, "7", None), (3, 1_700_000_000_000, "9", None)],
+        "rule_seq bigint, effective_ts bigint, value string, sent_at timestamp",
+    )
+    rows = readings(spark, [("s1", -1, 1), ("s1", 0, 1), ("s1", 1_700_000_000, 1), ("s1", 1_700_000_000_000, 1)])
+    found = J.thresholds_at(rows, rules).orderBy("ts")
+    assert [(r.threshold, r.rule_until) for r in found.collect()] == [
+        (0, None), (5, 1_700_000_000), (7, 1_700_000_000_000), (9, None)
+    ]
