@@ -8,7 +8,7 @@ spread over many tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -134,29 +134,51 @@ def running_count(df, shard=("source", "kafka_partition"), order="seq", width=No
     return out.select(order, *keys, F.col("cnt").cast("long"))
 
 
+def _with_top(df: DataFrame, measure: str, order: Window, k: int) -> DataFrame:
+    """Add ``__top``: the ``k`` largest measures up to each row of the window, descending.
+
+    The j-th largest of a prefix is the running maximum of ``min(v_r, (j-1)-th
+    largest before r)``, so each level is a plain running maximum of the last.
+    """
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    d = df.withColumn("__a1", F.col(measure))
+    for j in range(2, k + 1):
+        larger = F.max(f"__a{j - 1}").over(before)
+        d = d.withColumn("__e", larger).withColumn(
+            f"__a{j}", F.when(F.col(measure).isNotNull() & F.col("__e").isNotNull(), F.least(measure, "__e"))
+        )
+    names = [f"__a{j}" for j in range(1, k + 1)]
+    d = d.withColumns({f"{a}m": F.max(a).over(so_far) for a in names})
+    top = F.filter(F.array(*[F.col(f"{a}m") for a in names]), lambda x: x.isNotNull())
+    return d.withColumn("__top", top).drop("__e", *names, *[f"{a}m" for a in names])
+
+
 def running_top_k(df, key="id", order="seq", measure="vc", k=3, width=None) -> DataFrame:
     """The ``k`` largest measures so far, descending, duplicates kept.
 
-    Uses the identity: the j-th largest of a prefix is the running maximum of
-    ``min(v_r, (j-1)-th largest before r)``.  Level j therefore needs the
-    exclusive running maximum of level j-1's candidates, so the levels are
-    computed one scan after another, each one a plain running max.
+    Works like the other scans: the top inside each (key, bucket), the top of
+    all earlier buckets from a table of at most ``k`` values per bucket, and
+    both merged.  The rows are shuffled once.
     """
     d = _with_key(df, key).select(order, key, measure)
-    w = _width(d, order, width)
-    v = F.col(measure)
-    d = d.withColumn("__a1", v)
-    for j in range(2, k + 1):
-        prev = f"__a{j - 1}"
-        d = _scan(d, key, order, [Scan("__e", "max", F.col(prev), inclusive=False)], w, keep_bucket=True)
-        d = materialize(
-            d.withColumn(
-                f"__a{j}", F.when(v.isNotNull() & F.col("__e").isNotNull(), F.least(v, F.col("__e")))
-            ).drop("__e")
-        )
-    d = _scan(d, key, order, [Scan(f"__m{j}", "max", F.col(f"__a{j}")) for j in range(1, k + 1)], w)
-    levels = F.array(*[F.col(f"__m{j}") for j in range(1, k + 1)])
-    return d.select(order, key, F.filter(levels, lambda x: x.isNotNull()).alias("top"))
+    bucket = F.col(order).cast("long")
+    d = d.withColumn("__b", bucket - F.pmod(bucket, F.lit(_width(d, order, width)).cast("long")))
+    d = _with_top(d, measure, Window.partitionBy(key, "__b").orderBy(order), k)
+    # A running top only grows, so its maximum is the last one.
+    values = d.groupBy(key, "__b").agg(F.max("__top").alias("__t")).select(
+        key, "__b", F.posexplode_outer("__t").alias("__j", "__v")
+    )
+    per_key = Window.partitionBy(key).orderBy("__b")
+    carried = (
+        _with_top(values, "__v", Window.partitionBy(key).orderBy("__b", "__j"), k)
+        .groupBy(key, "__b")
+        .agg(F.max("__top").alias("__t"))
+        .select(key, "__b", F.lag("__t").over(per_key).alias("__c"))
+    )
+    both = F.when(F.col("__c").isNull(), F.col("__top")).otherwise(F.concat("__c", "__top"))
+    top = F.slice(F.sort_array(both, asc=False), 1, k)
+    return d.join(carried, [key, "__b"]).select(order, key, top.alias("top"))
 
 
 def level_jumps(df, key="id", order="seq", measure="vc", limit=10, width=None) -> DataFrame:
