@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import transform as X
 from tidemark.plans import io, transforms
-from tidemark.sinks import custom, files, topic
+from tidemark.sinks import custom, files, jdbc, topic
+from tidemark.sources.streams import readings_stream
 from tidemark.sources.tables import readings
 
 
@@ -85,6 +88,85 @@ def test_custom_sink_sees_every_row_once(spark):
     assert sorted(seqs) == list(range(500))
 
 
+def test_custom_sink_closes_after_a_failed_row(spark):
+    class Failing(custom.JsonLinesFileSink):
+        def process(self, row):
+            if row["seq"] == 7:
+                raise ValueError("made-up failure")
+            super().process(row)
+
+    path = tempfile.mkdtemp(prefix="sink-")
+    with pytest.raises(Exception, match="made-up failure"):
+        custom.write_with_sink(spark.range(10).coalesce(1).toDF("seq"), Failing(f"file://{path}", ["seq"]))
+    assert os.listdir(path) == []
+
+
+class FakeDatabase:
+    """Stands in for a database: records what each connection commits, and may lose an answer."""
+
+    def __init__(self, lose_first_answer):
+        self.committed, self.pending, self.lose = [], [], lose_first_answer
+
+    def __call__(self):
+        self.pending = []
+        return self
+
+    def setAutoCommit(self, on):
+        pass
+
+    def createStatement(self):
+        return self
+
+    def executeQuery(self, sql):
+        name = sql.split("'")[1]
+        found = any("_loads" in done and name in done for done in self.committed)
+        return type("Rows", (), {"next": lambda self: found})()
+
+    def executeUpdate(self, sql):
+        if sql.startswith("DROP"):
+            raise RuntimeError("made-up failure to drop")
+        self.pending.append(sql)
+
+    def commit(self):
+        self.committed += self.pending
+        if self.lose:
+            self.lose = False
+            raise RuntimeError("made-up lost answer")
+
+    def rollback(self):
+        self.pending = []
+
+    def close(self):
+        pass
+
+
+def test_database_load_happens_once():
+    database = FakeDatabase(lose_first_answer=True)
+    jdbc._retry(lambda: jdbc.move_once(database, "levels", "levels_load_1"), retries=2, backoff_seconds=0)
+    with pytest.warns(UserWarning, match="left behind"):
+        jdbc.drop_staging(database, "levels_load_1")
+    assert len([sql for sql in database.committed if sql.startswith("INSERT INTO levels ")]) == 1
+
+
+def test_arrival_time_is_stamped_once(spark, small_folder):
+    root = tempfile.mkdtemp(prefix="arrival-")
+    stream = readings_stream(spark, small_folder, file_pattern="readings.parquet", stamp_arrival=True)
+
+    def write_twice(batch, batch_id):
+        for name in ("first", "second"):
+            batch.select("seq", "ingest_time").write.mode("overwrite").parquet(f"{root}/{name}")
+            time.sleep(0.1)
+
+    started = time.time()
+    stream.writeStream.foreachBatch(write_twice).option("checkpointLocation", f"{root}/ck").trigger(
+        availableNow=True
+    ).start().awaitTermination()
+    first, second = (spark.read.parquet(f"{root}/{name}") for name in ("first", "second"))
+    times = first.union(second).select(F.unix_millis("ingest_time").alias("t")).distinct().collect()
+    assert len(times) == 1 and started - 1 <= times[0].t / 1000 <= time.time()
+    assert first.count() == readings(spark, small_folder).count()
+
+
 def test_keyed_messages(spark):
     df = spark.createDataFrame([(1, "s1", 5, 7), (2, None, 6, None)], "seq long, id string, ts long, vc int")
     got = {r.seq: (bytes(r.key), bytes(r.value)) for r in topic.keyed_messages(df).collect()}

@@ -10,9 +10,10 @@ also when the task fails.
 from __future__ import annotations
 
 import json
-import os
+import uuid
 from collections.abc import Iterable
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 
@@ -22,26 +23,29 @@ class JsonLinesFileSink:
     The file is written under a temporary name and renamed when the task
     closes without error, so a failed or retried task never leaves a
     partial file visible, and a retry of the same partition replaces it.
-    ``folder`` must be reachable from every executor.
+    ``folder`` is a path or URI of any store that ``pyarrow.fs`` supports, and
+    must be reachable from every executor.
     """
 
     def __init__(self, folder: str, fields: list[str]):
-        self.folder = folder.removeprefix("file:")
+        self.folder = folder
         self.fields = fields
+        self._store = None
         self._handle = None
         self._final = None
         self._temp = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self._final = os.path.join(self.folder, f"part-{epoch_id:06d}-{partition_id:06d}.jsonl")
-        self._temp = self._final + f".{os.getpid()}.tmp"
-        self._handle = open(self._temp, "w", encoding="utf-8")
+        self._store, root = fs.FileSystem.from_uri(self.folder)
+        self._store.create_dir(root, recursive=True)
+        self._final = f"{root.rstrip('/')}/part-{epoch_id:06d}-{partition_id:06d}.jsonl"
+        self._temp = f"{self._final}.{uuid.uuid4().hex[:8]}.tmp"
+        self._handle = self._store.open_output_stream(self._temp)
         return True
 
     def process(self, row) -> None:
         record = {f: row[f] for f in self.fields}
-        self._handle.write(json.dumps(record, ensure_ascii=False) + "\n")
+        self._handle.write((json.dumps(record, ensure_ascii=False) + "\n").encode("utf-8"))
 
     def close(self, error) -> None:
         if self._handle is None:
@@ -49,9 +53,9 @@ class JsonLinesFileSink:
         self._handle.close()
         self._handle = None
         if error is None:
-            os.replace(self._temp, self._final)
+            self._store.move(self._temp, self._final)
         else:
-            os.remove(self._temp)
+            self._store.delete_file(self._temp)
 
 
 def write_with_sink(df: DataFrame, sink, epoch_id: int = 0) -> None:

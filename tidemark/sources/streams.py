@@ -46,8 +46,17 @@ def with_event_time(df: DataFrame, ts: str = "ts", disorder_seconds: int = 3) ->
 
 
 def readings_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, file_pattern: str | None = None
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
+    stamp_arrival: bool = False,
 ) -> DataFrame:
-    """The readings feed as a stream with its declared schema."""
-    return stream_table(spark, folder, "readings", max_files_per_trigger, file_pattern)
+    """The readings feed as a stream with its declared schema.
 
+    With ``stamp_arrival`` the ``ingest_time`` of every row becomes the time at
+    which its micro-batch was read.  Spark logs that time with the batch, so later
+    steps, and a batch that runs again after a failure, see the same one.
+    """
+    stream = stream_table(spark, folder, "readings", max_files_per_trigger, file_pattern)
+    return stream.withColumn("ingest_time", F.current_timestamp()) if stamp_arrival else stream
