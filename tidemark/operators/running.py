@@ -159,7 +159,8 @@ def running_top_k(df, key="id", order="seq", measure="vc", k=3, width=None) -> D
 
     Works like the other scans: the top inside each (key, bucket), the top of
     all earlier buckets from a table of at most ``k`` values per bucket, and
-    both merged.  The rows are shuffled once.
+    both merged.  Rows are shuffled by (key, bucket) twice, once for each part;
+    nothing is written in between.
     """
     d = _with_key(df, key).select(order, key, measure)
     bucket = F.col(order).cast("long")
