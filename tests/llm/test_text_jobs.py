@@ -149,6 +149,15 @@ def test_main_text():
     assert web_text.main_text(None) == web_text.main_text("<nav>x</nav>") == ""
 
 
+def test_only_the_hidden_attribute_hides():
+    text = "See the hidden city in this made-up article, which goes on for a while."
+    link = text.replace("hidden city", '<a data-id=nav href="/the-hidden-city">hidden city</a>')
+    for attributes in ('title="Hidden places"', "aria-hidden='false'", 'data-style="display:none"'):
+        assert web_text.main_text(f"<article {attributes}><p>{link}</p></article>") == text
+    for attributes in ("hidden", 'class="a"hidden=""', "STYLE='display: none'"):
+        assert web_text.main_text(f"<article><p {attributes}>Unseen.</p><p>{text}</p></article>") == text
+
+
 def test_language_without_letters(spark):
     docs = documents(spark, [None, "", "12 %"])
     assert {r.lang_pred for r in language.identified(docs, language.fit(docs)).collect()} == {"und"}

@@ -25,7 +25,8 @@ TOKEN = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+[^>]*)(?:>|\Z)",
     re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"(class|id|role|hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+# One whole attribute: name, and value in double, single or no quotes.
+ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose text is never shown as running text.
@@ -86,7 +87,7 @@ def element_odds(tag: str, attributes: str, inside_article: bool) -> tuple[float
             value, name = "".join(values), name.lower()
             if name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower():
                 hidden = True
-            elif name != "style":
+            elif name in ("class", "id", "role"):
                 names = {w.lower() for w in WORDS.findall(value)}
                 if names & BOILERPLATE_NAMES and tag not in ("html", "body", "article", "main"):
                     odds += BOILERPLATE_ODDS
