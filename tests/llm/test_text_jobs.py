@@ -158,6 +158,20 @@ def test_only_the_hidden_attribute_hides():
         assert web_text.main_text(f"<article><p {attributes}>Unseen.</p><p>{text}</p></article>") == text
 
 
+def test_text_after_unseen_elements():
+    text = "The made-up article goes on after elements that show no text of their own."
+    for unseen in (
+        "<svg viewBox='0 0 1 1'/>",
+        "<math/>",
+        "<svg><title/><g><path d='M0'/><text>Unseen</text></g><svg></svg>Unseen</svg>",
+        "<datalist><option value=a><option value=b>Unseen</datalist>",
+        "<select><option/>Unseen<option selected>Unseen</select>",
+        "<script>'<p>Unseen</p>'</script>",
+        "<div><canvas>Unseen</div>",
+    ):
+        assert web_text.main_text(f"<article><p>{text}</p>{unseen}<p>{text}</p></article>") == f"{text}\n{text}"
+
+
 def test_language_without_letters(spark):
     docs = documents(spark, [None, "", "12 %"])
     assert {r.lang_pred for r in language.identified(docs, language.fit(docs)).collect()} == {"und"}

@@ -29,8 +29,12 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# Elements whose text is never shown as running text.
-UNSEEN = frozenset("script style noscript template title textarea select option svg math iframe object canvas audio video".split())
+# Elements that are never shown and hold plain characters up to their own end tag.
+RAW = frozenset("script style noscript template title textarea iframe".split())
+# Elements that hold other elements, whose text is never shown as running text.
+UNSEEN = frozenset("select option svg math object canvas audio video".split())
+# Elements of other markup languages, in which a slash can end any element.
+FOREIGN = frozenset("svg math".split())
 # Elements without content of their own.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that stay inside a line; any other tag ends the current block.
@@ -141,19 +145,21 @@ def page_blocks(html: str) -> tuple[list[Element], list[Block]]:
                 if elements[stack[depth]].tag == tag:
                     del stack[depth:]
                     break
-        elif tag in UNSEEN:
+            continue
+        attributes = token["attrs"]
+        foreign = tag in FOREIGN or elements[stack[-1]].hidden and any(elements[e].tag in FOREIGN for e in stack)
+        if tag in RAW and not (foreign and attributes.endswith("/")):
             closing = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(html, position)
             position = closing.end() if closing else end
         elif tag not in VOID:
-            if tag not in INLINE:
+            if tag == "option" or tag not in INLINE and tag not in UNSEEN:
                 close_implied(elements, stack, tag)
-            attributes = token["attrs"]
             parent = stack[-1]
             odds, hidden = element_odds(
                 tag, attributes, tag == "header" and any(elements[e].tag == "article" for e in stack)
             )
-            elements.append(Element(tag, odds, parent, hidden or elements[parent].hidden))
-            if not attributes.endswith("/"):
+            elements.append(Element(tag, odds, parent, hidden or tag in UNSEEN or elements[parent].hidden))
+            if not attributes.endswith("/") or tag in UNSEEN and not foreign:
                 stack.append(len(elements) - 1)
     return elements, blocks
 
