@@ -172,6 +172,22 @@ def test_text_after_unseen_elements():
         assert web_text.main_text(f"<article><p>{text}</p>{unseen}<p>{text}</p></article>") == f"{text}\n{text}"
 
 
+def test_wrappers_named_after_the_layout():
+    text = "A long paragraph of the made-up article, with enough words to tell it from a menu or a notice."
+    comment = f"<section class=comments><article class=comment><p>{'A made-up comment, longer than all. ' * 9}</p></article></section>"
+    sidebar = "<div class=sidebar><article><p>A made-up teaser of another article.</p></article></div>"
+    page = f"<p>Tagline</p>{sidebar}<article><h1>Title</h1><p>{text}</p></article>{comment}"
+    for start, end in (
+        ("<div class='has-sidebar'>", "</div>"),
+        ("<div class='long-form'><div id='page-with-menu'>", "</div></div>"),
+        ("<form id='form1'>", "</form>"),
+        ("<main><div class='has-sidebar'>", "</div></main>"),
+        ("", ""),
+    ):
+        lines = web_text.main_text(start + page + end).split("\n")
+        assert [line for line in lines if line != "Tagline"] == ["Title", text]
+
+
 def test_language_without_letters(spark):
     docs = documents(spark, [None, "", "12 %"])
     assert {r.lang_pred for r in language.identified(docs, language.fit(docs)).collect()} == {"und"}

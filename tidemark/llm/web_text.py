@@ -71,6 +71,8 @@ class Element:
     odds: float
     parent: int
     hidden: bool = False
+    # Whether its class, id or role is one that boilerplate has.
+    named: bool = False
 
 
 @dataclass
@@ -80,12 +82,12 @@ class Block:
     linked: int = 0
 
 
-def element_odds(tag: str, attributes: str, inside_article: bool) -> tuple[float, bool]:
-    """What an element says about the text inside it, and whether it is hidden."""
+def element_odds(tag: str, attributes: str, inside_article: bool) -> tuple[float, bool, bool]:
+    """What an element says about the text inside it, whether it is hidden, and named like boilerplate."""
     odds = ELEMENT_ODDS.get(tag, 0.0)
     if tag == "header" and inside_article:
         odds = 0.0
-    hidden = False
+    hidden = named = False
     if attributes:
         for name, *values in ATTRIBUTE.findall(attributes):
             value, name = "".join(values), name.lower()
@@ -93,11 +95,12 @@ def element_odds(tag: str, attributes: str, inside_article: bool) -> tuple[float
                 hidden = True
             elif name in ("class", "id", "role"):
                 names = {w.lower() for w in WORDS.findall(value)}
+                named = named or bool(names & BOILERPLATE_NAMES)
                 if names & BOILERPLATE_NAMES and tag not in ("html", "body", "article", "main"):
                     odds += BOILERPLATE_ODDS
                 elif names & CONTENT_NAMES:
                     odds += CONTENT_ODDS
-    return odds, hidden
+    return odds, hidden, named
 
 
 def page_blocks(html: str) -> tuple[list[Element], list[Block]]:
@@ -155,10 +158,10 @@ def page_blocks(html: str) -> tuple[list[Element], list[Block]]:
             if tag == "option" or tag not in INLINE and tag not in UNSEEN:
                 close_implied(elements, stack, tag)
             parent = stack[-1]
-            odds, hidden = element_odds(
+            odds, hidden, named = element_odds(
                 tag, attributes, tag == "header" and any(elements[e].tag == "article" for e in stack)
             )
-            elements.append(Element(tag, odds, parent, hidden or tag in UNSEEN or elements[parent].hidden))
+            elements.append(Element(tag, odds, parent, hidden or tag in UNSEEN or elements[parent].hidden, named))
             if not attributes.endswith("/") or tag in UNSEEN and not foreign:
                 stack.append(len(elements) - 1)
     return elements, blocks
@@ -225,12 +228,51 @@ def content_blocks(elements: list[Element], odds: list[float], blocks: list[Bloc
     return [i in content for i in range(len(blocks))]
 
 
-def main_text(html: str | None) -> str:
-    """Blocks of the page's main text, one per line; empty if there is none."""
-    elements, blocks = page_blocks(html or "")
+def inherited_odds(elements: list[Element]) -> list[float]:
+    """What each element and all around it say about its text."""
     inherited = [0.0] * len(elements)
     for i, element in enumerate(elements[1:], 1):
         inherited[i] = max(-20.0, inherited[element.parent] + element.odds)
+    return inherited
+
+
+def layout_wrappers(elements: list[Element], blocks: list[Block], inherited: list[float], tag: str) -> list[int]:
+    """Elements around the largest ``tag`` whose names tell of the page's layout, not of their text.
+
+    There are none if more text outside it does not look like boilerplate; it may
+    be a teaser or a comment then.
+    """
+    candidates = [i for i, e in enumerate(elements) if e.tag == tag]
+    candidates = [i for i in candidates if not elements[i].named] or candidates
+    if all(inherited[elements[i].parent] >= 0 for i in candidates):
+        return []
+    sizes, visible = [0] * len(elements), [0] * len(elements)
+    for block in blocks:
+        size = sum(map(len, block.parts))
+        sizes[block.element] += size
+        visible[block.element] += size * (inherited[block.element] >= 0)
+    for i in range(len(elements) - 1, 0, -1):
+        sizes[elements[i].parent] += sizes[i]
+        visible[elements[i].parent] += visible[i]
+    largest = max(candidates, key=sizes.__getitem__)
+    if sizes[largest] <= visible[0] - visible[largest]:
+        return []
+    wrappers, i = [], elements[largest].parent
+    while i > 0:
+        if elements[i].odds < 0 and (elements[i].tag == "form" or elements[i].tag not in ELEMENT_ODDS):
+            wrappers.append(i)
+        i = elements[i].parent
+    return wrappers
+
+
+def main_text(html: str | None) -> str:
+    """Blocks of the page's main text, one per line; empty if there is none."""
+    elements, blocks = page_blocks(html or "")
+    inherited = inherited_odds(elements)
+    for tag in ("main", "article"):
+        for i in layout_wrappers(elements, blocks, inherited, tag):
+            elements[i].odds = 0.0
+        inherited = inherited_odds(elements)
     kept, texts, odds = [], [], []
     for block in blocks:
         text = " ".join(unescape("".join(block.parts)).split())
