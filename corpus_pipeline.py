@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import language, lines, mixing, near_text, tokens
-from tidemark.llm.common import document_key, stored, table
+from tidemark.llm.common import document_key, stored, table, with_places
 from tidemark.llm.jobs import word_tokenizer_path
 
 
@@ -47,8 +47,9 @@ def training_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the mix: ``doc_id`` and ``ids``."""
-    return tokens.encoded(docs, word_tokenizer_path())
+    """Encode the mix, in its stored order: ``doc_id`` and ``ids``."""
+    placed, order = with_places(docs)
+    return tokens.encoded(placed, word_tokenizer_path(), order)
 
 
 STAGES = [

@@ -10,7 +10,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import brute
+import corpus_pipeline
 from tidemark.llm import chat, language, lattice, lines, mixing, near_text, quality, tokens, warc, web_text
+from tidemark.llm.common import stored, with_places
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, size long, key string"
 SHARED = "A passage that many of the made-up documents hold, word for word."
@@ -70,6 +72,24 @@ def test_tokens_equal_the_library(spark, texts):
         assert row.decoded == library.decode(expected, skip_special_tokens=False)
 
 
+def ids_in_order(table):
+    placed, order = with_places(table)
+    return [row.doc_id for row in placed.orderBy(*order).collect()]
+
+
+def test_tokens_keep_the_training_order(spark):
+    draw = random.Random(5)
+    texts = [" ".join(f"madeup{draw.randrange(10**6)}" for _ in range(5)) for _ in range(400)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        mix = stored(mixing.training_order(documents(spark, texts).repartition(5)), "mix")
+        found = stored(corpus_pipeline.token_ids(spark, mix, ""), "tokens")
+        expected = [r.doc_id for r in mixing.training_order(documents(spark, texts)).collect()]
+        assert ids_in_order(found) == ids_in_order(mix) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_mix_meets_targets(spark, texts):
     rows = mixing.mix_report(documents(spark, texts)).collect()
     assert len(rows) == len(texts)

@@ -58,3 +58,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = f"{new_work_dir(spark, label)}/table"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_places(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add each row's place in the stored table ``docs``, and name the columns to sort by.
+
+    Spark numbers a table's files in the order of the rows written; from 100,000
+    files on, the numbers differ in length.
+    """
+    name = F.col("_metadata.file_name")
+    number = F.lpad(F.regexp_extract(name, r"^part-(\d+)", 1), 10, "0")
+    places = {"__file": F.concat(number, name), "__row": F.col("_metadata.row_index")}
+    return docs.withColumns(places), list(places)
