@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import language, lines, mixing, near_text, tokens
-from tidemark.llm.common import document_key, stored, table, with_places
+from tidemark.llm.common import stored, table, with_places
 from tidemark.llm.jobs import word_tokenizer_path
 
 
@@ -32,13 +32,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    firsts = (
-        near_text.near_duplicate_groups(docs)
-        .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .select(F.col("doc_id").alias("__id"), F.col("doc_key").alias("__key"))
-    )
-    same = (F.col("__doc_key") == F.col("__key")) & F.col("doc_id").eqNullSafe(F.col("__id"))
-    return docs.withColumn("__doc_key", document_key()).join(firsts, same, "left_semi").select(*docs.columns)
+    return near_text.one_per_group(docs)
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

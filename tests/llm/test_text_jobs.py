@@ -61,6 +61,18 @@ def test_near_duplicate_groups(spark, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute.near_duplicates(list(enumerate(texts)))
 
 
+def test_one_of_near_copies_with_repeated_ids(spark):
+    """A file loaded twice and documents without ids, made up for the test."""
+    words = [f"word{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join([*words, "more"]), " ".join(reversed(words))
+    rows = [(1, text), (1, text), (2, near), (3, other), (3, other), (None, "a b c d e f"), (None, "a b c d e f")]
+    rows += [(4, None), (4, None), (5, None), (3, "another text with the id of an earlier one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in corpus_pipeline.one_of_near_copies(spark, docs, "").collect()]
+    assert len(kept) == len(set(kept))
+    assert set(kept) == set(rows) - {(2, near)}
+
+
 def test_tokens_equal_the_library(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)

@@ -396,13 +396,8 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     return groups
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Per document: ``doc_id``, ``doc_key``, ``n_shingles`` and ``component_id``.
-
-    ``component_id`` is the smallest doc_id reachable by links between documents
-    with a Jaccard similarity of at least ``percent`` / 100.  A null text, or one
-    without words, has no shingles and links with nothing.
-    """
+def grouped_documents(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Documents with words, each with the ``component`` of its set, and those without words."""
     sets = stored(document_sets(docs), "document-sets")
     counts = stored(first_shingle_counts(docs, percent), "first-shingles")
     candidates = stored(candidate_sets(counts, sets, percent), "candidate-sets")
@@ -412,7 +407,42 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
+    return placed, sets.filter("size = 0")
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Per document: ``doc_id``, ``doc_key``, ``n_shingles`` and ``component_id``.
+
+    ``component_id`` is the smallest doc_id reachable by links between documents
+    with a Jaccard similarity of at least ``percent`` / 100.  A null text, or one
+    without words, has no shingles and links with nothing.
+    """
+    placed, wordless = grouped_documents(docs, percent)
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     with_words = placed.join(smallest, "component").select("doc_id", "doc_key", "size", "component_id")
-    without = sets.filter("size = 0").select("doc_id", "doc_key", "size", F.col("doc_id").alias("component_id"))
+    without = wordless.select("doc_id", "doc_key", "size", F.col("doc_id").alias("component_id"))
     return with_words.union(without).withColumnRenamed("size", "n_shingles")
+
+
+def one_per_group(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The documents, only one of each group of near copies.
+
+    It is the one with the smallest doc_id, null last, then with the smallest key.
+    Rows equal in id and text count as one document, also without words.
+    """
+    placed, wordless = grouped_documents(docs, percent)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key")
+    firsts = (
+        placed.groupBy("component")
+        .agg(F.min(order).alias("first"))
+        .select("first.doc_id", "first.doc_key")
+        .union(wordless.select("doc_id", "doc_key"))
+        .toDF("__id", "__key")
+    )
+    same = (F.col("__doc_key") == F.col("__key")) & F.col("doc_id").eqNullSafe(F.col("__id"))
+    return (
+        docs.withColumn("__doc_key", document_key())
+        .join(firsts, same, "left_semi")
+        .dropDuplicates(["__doc_key", "doc_id"])
+        .select(*docs.columns)
+    )
