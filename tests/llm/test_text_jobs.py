@@ -169,6 +169,20 @@ def test_chat_text_reads_back(spark):
     assert len(examples) == 2 and examples[1].context.startswith(examples[0].context + examples[0].reply)
 
 
+def test_chat_digests_count_every_example(spark):
+    """A conversation that goes on after its last reply, and one without replies, made up for the test."""
+    turns = [("user", "a"), ("assistant", "bc"), ("user", "d"), ("assistant", "efg"), ("user", "h")]
+    talks = {1: turns, 2: turns[:1], 3: turns[:2]}
+    rows = [(talk, i, *turn) for talk, turns in talks.items() for i, turn in enumerate(turns)]
+    conversations = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r[0]: tuple(r[1:]) for r in chat.chat_digests(conversations).collect()}
+    for talk, turns in talks.items():
+        texts = [f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns]
+        ends = [i for i, (role, _) in enumerate(turns) if role == "assistant"]
+        examples = ["".join(texts[: i + 1]).removesuffix("<|im_end|>\n") for i in ends[:-1]] + ["".join(texts)]
+        assert found[talk] == (*brute.conversation_digests(turns), sum(map(len, examples)))
+
+
 def test_main_text():
     page = (
         "<nav><a href=/>Menu</a></nav><div class='cookie-notice'>We use cookies.</div><article><h1>A &amp; B</h1>"

@@ -3,7 +3,7 @@
 A conversation is written once, as text with turn markers.  Its examples are
 spans of that text: everything before a reply is context, only the reply is
 trained on.  So long conversations don't repeat their text per reply until
-``example_texts`` writes the examples out.
+``written_examples`` writes the examples out.
 """
 
 from __future__ import annotations
@@ -98,25 +98,43 @@ def formatted(conversations: DataFrame) -> DataFrame:
     )
 
 
-def example_texts(conversations: DataFrame) -> DataFrame:
-    """One training example per assistant turn: ``conv_id``, ``example``, ``context``, ``reply``.
+def written_examples(conversations: DataFrame) -> DataFrame:
+    """The rows of ``example_texts`` with ``rest``, the text after a conversation's last reply.
 
-    ``context`` is the text of all turns before the reply and the reply's own
-    turn marker; the loss applies to ``reply`` alone.  Conversations without an
-    assistant turn give no example.
+    ``rest`` is null for earlier replies.  A conversation without an assistant
+    turn has one row: no ``example``, and all of its text in ``rest``.
     """
     return (
         formatted(conversations)
-        .select("conv_id", "formatted", F.posexplode("replies").alias("example", "span"))
+        .select(
+            "conv_id",
+            "formatted",
+            (F.size("replies") - 1).alias("last"),
+            F.posexplode_outer("replies").alias("example", "span"),
+        )
         .select(
             "conv_id",
             "example",
             F.expr("substring(formatted, 1, span.start)").alias("context"),
             F.expr("substring(formatted, span.start + 1, span.length)").alias("reply"),
+            F.when(
+                F.coalesce("example", F.lit(-1)) == F.col("last"),
+                F.expr("substring(formatted, coalesce(span.start + span.length, 0) + 1)"),
+            ).alias("rest"),
         )
     )
 
 
+def example_texts(conversations: DataFrame) -> DataFrame:
+    """One training example per assistant turn: ``conv_id``, ``example``, ``context``, ``reply``.
+
+    ``context`` is the text of all turns before the reply and the reply's own
+    turn marker; the loss applies to ``reply`` alone.  Conversations without an
+    assistant turn give no example.
+    """
+    return written_examples(conversations).where(F.col("example").isNotNull()).drop("rest")
+
+
 def parsed_turns(text: Column) -> Column:
     """Roles and texts read back from formatted text, in order."""
     pieces = F.split(text, r"\Q" + TURN_END + r"\E\n")
@@ -133,28 +151,36 @@ def parsed_turns(text: Column) -> Column:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Per conversation, counts and digests of its turns and trained text.
 
-    All are read back from the formatted text, so they also prove that nothing
-    was lost or trained twice.
+    All are read back from the written examples, so they also prove that nothing
+    was lost or trained twice: the trained text from each reply in order, the
+    turns from the last example and the text after it.  ``formatted_chars``
+    counts every example with its context, and the text after the last one.
     """
-    loss = F.array_join(
-        F.transform(
-            "replies",
-            lambda r: unescape(F.substr(F.col("formatted"), r["start"] + 1, r["length"])),
-        ),
-        "",
+    examples = written_examples(conversations).withColumn("written", F.concat_ws("", "context", "reply", "rest"))
+    # Only the last example goes on whole, so that grouping doesn't hold every context.
+    read_back = examples.select(
+        "conv_id",
+        F.when(F.col("reply").isNotNull(), F.struct("example", unescape(F.col("reply")).alias("text"))).alias("reply"),
+        F.when(F.col("rest").isNotNull(), F.col("written")).alias("whole"),
+        F.char_length("written").cast("long").alias("chars"),
     )
     turns = F.array_join(
         F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""
     )
     return (
-        formatted(conversations)
-        .select("conv_id", "formatted", parsed_turns(F.col("formatted")).alias("turns"), loss.alias("loss"))
+        read_back.groupBy("conv_id")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list("reply"))["text"], "").alias("loss"),
+            F.max("whole").alias("whole"),
+            F.sum("chars").alias("formatted_chars"),
+        )
+        .select("conv_id", parsed_turns(F.col("whole")).alias("turns"), "loss", "formatted_chars")
         .select(
             "conv_id",
             F.size("turns").cast("long").alias("n_turns"),
             F.sha2(turns, 256).alias("turns_sha256"),
             F.char_length("loss").cast("long").alias("loss_chars"),
             F.sha2("loss", 256).alias("loss_sha256"),
-            F.char_length("formatted").cast("long").alias("formatted_chars"),
+            "formatted_chars",
         )
     )
