@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import language, lattice, lines, mixing, near_text, quality, tokens, warc, web_text
+from tidemark.llm import language, lattice, lines, mixing, near_text, phrases, quality, search, secrets, tokens, warc, web_text
 from tidemark.llm.common import table
 
 
@@ -58,3 +58,18 @@ def word_tokenizer_path() -> str:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token digests of every document, encoded and decoded again."""
     return tokens.token_digests(table(spark, folder, "documents"), word_tokenizer_path())
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The best documents for every benchmark item."""
+    return search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of passwords, keys and tokens in every document."""
+    return secrets.secret_digests(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases whose words stand together more often than chance, by language."""
+    return phrases.collocations(table(spark, folder, "documents"))
