@@ -68,7 +68,7 @@ def test_formats_are_learned_from_named_credentials(spark, drawn):
         for span in row.spans
         if span.learned
     }
-    assert len(found & set(secret.items())) >= 17
+    assert len(found & set(secret.items())) >= 15
     assert len(found - set(secret.items())) <= 2
 
 

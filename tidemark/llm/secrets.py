@@ -38,7 +38,7 @@ SAMPLED_DOCUMENTS = 50_000
 EXAMPLES = 1000
 FEWEST_EXAMPLES = 20
 # A string must be so many times likelier as a credential than as ordinary text.
-ODDS = 1e7
+ODDS = 1e6
 
 Span = tuple[int, int, int]
 
