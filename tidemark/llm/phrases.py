@@ -8,15 +8,16 @@ phrases, the totals of the prefixes they start with, and the best extension of
 each phrase.
 
 Phrases below the minimum count are left out on the way, for no longer phrase around
-them can reach it: first words are counted, then pairs of frequent words, then
-longer phrases in which every pair is frequent.  Tasks know frequent phrases by a
-table of bits of fixed size.  It may take a rare phrase for a frequent one, which
+them can reach it: first words are counted, then pairs of frequent words, then three
+words of which both pairs are frequent, then longer phrases in which all threes are.
+Tasks know frequent phrases by a table of bits of fixed size.  It may take a rare phrase for a frequent one, which
 costs time only, as all counts are exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored
 from tidemark.llm.shingles import mixed
-from tidemark.llm.word_arrays import byte_set, text_groups, words_of
+from tidemark.llm.word_arrays import Words, byte_set, text_groups, words_of
 from tidemark.session import ship_package
 
 LONGEST = 5
@@ -105,42 +106,46 @@ class StripeCounter:
             yield self.packed(lang, 1, nothing, np.zeros(len(own), dtype=np.int64), parts, words.spellings, counts)
             return
         codes = words.codes.astype(np.int64)
-        start = word_codes(pa.array([lang]))
-        single = extended(start, own)
-        # Pairs within a piece that may be frequent, as far as is known.
-        together = words.pieces[1:] == words.pieces[:-1]
-        if self.sizes.start == 2:
-            known = self.is_frequent(single)[codes]
-            pairs = together & known[1:] & known[:-1]
-        else:
-            places = np.flatnonzero(together)
-            pairs = np.zeros(len(together), dtype=bool)
-            pairs[places] = self.is_frequent(extended(single[codes[places]], own[codes[places + 1]]))
-        # Place and distinct prefix of every phrase of the size reached so far.
-        places = np.flatnonzero(pairs)
+        single = extended(word_codes(pa.array([lang])), own)
+        possible = self.possible_starts(words, codes, single, own)
+        # Place of every phrase of the size reached so far, and number of its first words.
+        places = np.flatnonzero(possible)
         prefix = codes[places]
-        spelled = words.spellings
-        hashes = single
+        spelled, hashes = words.spellings, single
         for size in range(2, self.sizes.stop):
+            if not len(places):
+                return
             following = codes[places + size - 1]
             first, group, counts = grouped(prefix * len(own) + following)
-            if not len(first):
-                return
+            begins, goes_on = prefix[first], following[first]
+            next_words = words.spellings.take(pa.array(goes_on))
             if size >= self.sizes.start:
-                hot = np.isin(hashes[prefix[first]], self.hot)
-                parts = np.where(hot, own[following[first]] % np.uint64(PARTS_OF_HOT), np.uint64(0)).astype(np.int32)
-                yield self.packed(
-                    lang, size, spelled, prefix[first], parts, words.spellings.take(pa.array(following[first])), counts
-                )
+                hot = np.isin(hashes[begins], self.hot)
+                parts = np.where(hot, own[goes_on] % np.uint64(PARTS_OF_HOT), np.uint64(0)).astype(np.int32)
+                yield self.packed(lang, size, spelled, begins, parts, next_words, counts)
             if size + 1 == self.sizes.stop:
                 return
             spelled = pc.binary_join_element_wise(
-                spelled.take(pa.array(prefix[first])), words.spellings.take(pa.array(following[first])), pa.scalar(" ", pa.large_string())
+                spelled.take(pa.array(begins)), next_words, pa.scalar(" ", pa.large_string())
             )
-            hashes = extended(hashes[prefix[first]], own[following[first]])
-            goes_on = places + size - 1 < len(pairs)
-            goes_on[goes_on] = pairs[places[goes_on] + size - 1]
-            places, prefix = places[goes_on], group[goes_on]
+            hashes = extended(hashes[begins], own[goes_on])
+            prefix = group
+            if size >= self.sizes.start:
+                later = places + size + 1 - self.sizes.start
+                longer = later < len(possible)
+                longer[longer] = possible[later[longer]]
+                places, prefix = places[longer], group[longer]
+
+    def possible_starts(self, words: Words, codes: np.ndarray, single: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Where a phrase of the smallest size starts in which both phrases of one word less may be frequent."""
+        shorter = self.sizes.start - 1
+        hashes = single[codes]
+        for k in range(1, shorter):
+            hashes = extended(hashes[:-1], own[codes[k:]])
+        known = self.is_frequent(hashes)
+        last = len(codes) - shorter
+        together = words.pieces[shorter:] == words.pieces[:last]
+        return together & known[:-1] & known[1:]
 
     def packed(self, lang, size, prefixes, prefix, parts, following, counts) -> pa.RecordBatch:
         """One row for each prefix and part, with the words that follow and their counts."""
@@ -238,11 +243,11 @@ def frequent_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFr
     per_language = words.groupBy("lang").agg(F.sum("n").alias("words"))
     total = words.agg(F.sum("n")).first()[0] or 0
     found = [with_phrase(words.filter(F.col("n") >= min_count))]
-    for sizes in (range(2, 3), range(3, LONGEST + 1)):
+    for sizes in (range(2, 3), range(3, 4), range(4, LONGEST + 1)):
         known = spark.sparkContext.broadcast((bit_table(found[-1]), hot_codes(found[-1], total)))
         longer = merged_stripes(docs, lambda sizes=sizes, known=known: StripeCounter(sizes, *known.value))
         found.append(with_phrase(stored(longer.filter(F.col("n") >= min_count), "phrases")))
-    return found[0].unionByName(found[1]).unionByName(found[2]), per_language
+    return reduce(DataFrame.unionByName, found), per_language
 
 
 def collocations(
