@@ -15,6 +15,7 @@ TABLES = [
     "thresholds",
     "note_lines",
     "sensor_sites",
+    "topic_log",
 ]
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import configure, new_work_dir, ship_package
-from ..sinks import custom, files, topic
-from ..sources.tables import readings
+from ..operators.topics import committed_messages
+from ..sinks import custom, files, replay, topic
+from ..sources.tables import readings, topic_log
 
 READING_JSON_SCHEMA = "seq bigint, id string, ts bigint, vc int"
 
@@ -43,3 +44,17 @@ def custom_sink_writer(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(READING_JSON_SCHEMA).json(out).select(
         "seq", "id", F.col("ts").cast("long"), F.col("vc").cast("int")
     )
+
+
+def consume_committed(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of the topic's log that a consumer of committed transactions sees."""
+    configure(spark)
+    return committed_messages(topic_log(spark, folder))
+
+
+def replay_in_event_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all messages once in the order of event time, then read the files back."""
+    configure(spark)
+    out = f"{new_work_dir(spark, 'replay')}/messages"
+    replay.write_replay(readings(spark, folder), out)
+    return replay.read_replay(spark, out)

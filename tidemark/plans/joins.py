@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scalars import valid_epoch_seconds
 from ..operators import joins as J
+from ..operators import asof, sites
 from ..operators.aggregates import weighted_average
 from ..session import configure
 from ..sources.tables import flow_readings, readings, sensor_sites, thresholds
@@ -15,11 +16,11 @@ from ..sources.tables import flow_readings, readings, sensor_sites, thresholds
 def join_unbounded(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading with every registry link of its sensor."""
     configure(spark)
-    sites = sensor_sites(spark, folder).select(
+    links = sensor_sites(spark, folder).select(
         F.col("sensor_id").alias("id"), "link_id", "site_id"
     )
     r = readings(spark, folder).where(F.col("id").isNotNull()).select("seq", "id", "vc")
-    return r.join(sites, "id").select("seq", "link_id", "id", "vc", "site_id")
+    return r.join(links, "id").select("seq", "link_id", "id", "vc", "site_id")
 
 
 def join_window(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
@@ -58,10 +59,10 @@ def alerts_with_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Threshold alerts with the sites of their sensor (kept without one)."""
     configure(spark)
     alerts = J.threshold_alerts(readings(spark, folder), thresholds(spark, folder))
-    sites = sensor_sites(spark, folder).select(
+    links = sensor_sites(spark, folder).select(
         F.col("sensor_id").alias("id"), "link_id", "site_id", "site_name"
     )
-    return alerts.join(sites, "id", "left").select(
+    return alerts.join(links, "id", "left").select(
         "seq", "id", "vc", "threshold", "link_id", "site_id", "site_name"
     )
 
@@ -99,3 +100,21 @@ def rule_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per threshold rule in force: validity range, readings and alerts."""
     configure(spark)
     return J.rule_coverage(readings(spark, folder), thresholds(spark, folder))
+
+
+def levels_with_latest_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading with the latest flow that its sensor had measured by then."""
+    configure(spark)
+    return asof.levels_with_latest_flow(readings(spark, folder), flow_readings(spark, folder))
+
+
+def site_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Threshold alerts put together into incidents of each site."""
+    configure(spark)
+    return sites.incidents(readings(spark, folder), thresholds(spark, folder), sensor_sites(spark, folder))
+
+
+def gauge_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the hourly levels of every two sensors of a site are apart."""
+    configure(spark)
+    return sites.gauge_differences(readings(spark, folder), sensor_sites(spark, folder))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import ingest as I
+from ..operators import levels
 from ..operators import reports as RP
 from ..session import configure
 from ..sources.tables import reading_lines, readings
@@ -46,3 +47,15 @@ def write_ingested(valid: DataFrame, rejected: DataFrame, readings_path: str, qu
     """Append typed readings and quarantined lines to their tables."""
     valid.write.mode("append").parquet(readings_path)
     rejected.write.mode("append").parquet(quarantine_path)
+
+
+def level_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One level per sensor and second, from the stream or else from landed files."""
+    configure(spark)
+    return levels.level_history(readings(spark, folder), reading_lines(spark, folder))
+
+
+def daily_mean_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's mean level per day, weighted by how long each level stood."""
+    configure(spark)
+    return levels.daily_mean_levels(readings(spark, folder))

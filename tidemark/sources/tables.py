@@ -72,6 +72,18 @@ SENSOR_SITES_SCHEMA = T.StructType(
     ]
 )
 
+TOPIC_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("topic_partition", T.LongType()),
+        T.StructField("topic_offset", T.LongType()),
+        T.StructField("producer_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "readings": READINGS_SCHEMA,
     "flow_readings": FLOW_READINGS_SCHEMA,
@@ -79,6 +91,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "thresholds": THRESHOLDS_SCHEMA,
     "note_lines": NOTE_LINES_SCHEMA,
     "sensor_sites": SENSOR_SITES_SCHEMA,
+    "topic_log": TOPIC_LOG_SCHEMA,
 }
 
 
@@ -116,3 +129,7 @@ def note_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_sites(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sensor_sites")
+
+
+def topic_log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "topic_log")
