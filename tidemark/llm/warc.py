@@ -24,6 +24,7 @@ from tidemark.session import new_work_dir, ship_package
 GZIP_START = b"\x1f\x8b\x08"
 MEMBER = 31  # zlib's code for a gzip member with the largest window
 READ_BYTES = 1 << 16
+RANGES_PER_TASK = 32
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
@@ -55,7 +56,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100)
     """Write a record per page below ``folder``; returns the files with their sizes.
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` the one with
-    the smallest page_id is stored as a response, the others as revisits of it.
+    the smallest page_id is stored as a response, the others as revisits of it; if
+    that row is repeated, all its copies are responses.
     Pages without an id are never referred to.  A task writes one file under a
     new name; files of tasks that failed are not in the returned table.
     """
@@ -72,8 +74,9 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100)
         .drop("n")
     )
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
+    # Ids travel as text: pandas would turn whole numbers with nulls among them into floats.
     planned = rows.join(firsts, "digest", "left").select(
-        "page_id", "url", "html", "digest", refers.alias("refers_to")
+        F.col("page_id").cast("string"), "url", "html", "digest", refers.cast("string").alias("refers_to")
     )
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,9 +91,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100)
                 out = store.open_output_stream(path, compression=None)
             present = batch.astype(object).where(batch.notna(), None)
             for page_id, url, html, digest, refers_to in present.itertuples(index=False):
-                ids = [None if x is None else int(x) for x in (page_id, refers_to)]
                 packer = zlib.compressobj(6, zlib.DEFLATED, MEMBER)
-                record = record_bytes(ids[0], url, html.encode(), digest, ids[1])
+                record = record_bytes(page_id, url, html.encode(), digest, refers_to)
                 member = packer.compress(record) + packer.flush()
                 out.write(member)
                 size += len(member)
@@ -189,7 +191,10 @@ def read_archives(
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split_bytes).cast("long"))).alias("start"),
     )
     columns = [c for c in RECORD_SCHEMA if with_payload or c != "html"]
-    nullable = {"page_id": "Int64", "refers_to": "Int64"}
+
+    def table(rows: list[dict]) -> pd.DataFrame:
+        kinds = {c: "Int64" if RECORD_SCHEMA[c] == "long" else object for c in columns}
+        return pd.DataFrame({c: pd.Series([row[c] for row in rows], dtype=kind) for c, kind in kinds.items()})
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
@@ -203,13 +208,16 @@ def read_archives(
                         rows.append(parse_record(record))
                         held += len(record) if with_payload else 0
                         if held > split_bytes or len(rows) >= 10_000:
-                            yield pd.DataFrame(rows, columns=columns).astype(nullable)
+                            yield table(rows)
                             rows, held = [], 0
                     if rows:
-                        yield pd.DataFrame(rows, columns=columns).astype(nullable)
+                        yield table(rows)
 
     schema = ", ".join(f"{c} {RECORD_SCHEMA[c]}" for c in columns)
-    return ranges.repartition(max(1, ranges.count())).mapInPandas(read, schema)
+    # A range for each task while there are few, then several.
+    count = ranges.count()
+    tasks = min(count, max(4 * spark.sparkContext.defaultParallelism, count // RANGES_PER_TASK))
+    return ranges.repartition(max(1, tasks)).mapInPandas(read, schema)
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:
