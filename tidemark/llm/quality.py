@@ -9,7 +9,7 @@ its votes, weighted by these accuracies, make good quality more likely than not.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -66,13 +66,15 @@ def default_rules() -> list[Rule]:
     ]
 
 
-def repeated_window_words(words: Column, n_words: Column) -> Column:
+def repeated_window_words(words: Column, n_words: Column, position_bits: int | None = None) -> Column:
     """Words inside 3-word windows that occur at least twice in the text.
 
     Each window becomes one number: a hash in the high bits, its position in the
-    low ones, as many as the text needs.  Sorted, equal windows are neighbours.
+    low ``position_bits``, as many as the text needs.  Sorted, equal windows are neighbours.  In
+    long texts few bits are left for the hash, so different windows may look alike;
+    those that do are sorted once more, by their words.
     """
-    bits = F.length(F.bin(n_words))
+    bits = F.length(F.bin(n_words)) if position_bits is None else F.lit(position_bits)
     windows = F.transform(
         F.sequence(F.lit(0), n_words - 3),
         lambda i: F.call_function("shiftleft", F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), bits)
@@ -80,19 +82,27 @@ def repeated_window_words(words: Column, n_words: Column) -> Column:
     )
     position_mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
     hash_of = lambda w: F.call_function("shiftright", w, bits)
-    repeated = F.transform(
-        F.array(F.sort_array(windows)),
-        lambda s: F.filter(
-            s,
-            lambda w, i: hash_of(w).eqNullSafe(hash_of(F.get(s, i + 1)))
-            | hash_of(w).eqNullSafe(hash_of(F.get(s, i - 1))),
-        ),
-    )[0]
-    starts = F.transform(repeated, lambda w: w.bitwiseAND(position_mask))
-    covered = F.array_distinct(F.flatten(F.transform(starts, lambda p: F.array(p, p + 1, p + 2))))
+    alike = like_a_neighbour(windows, lambda v, w: hash_of(v).eqNullSafe(hash_of(w)))
+    spelled = F.transform(
+        F.transform(alike, lambda w: w.bitwiseAND(position_mask).cast("int")),
+        lambda p: F.struct(*[F.get(words, p + k).alias(f"w{k}") for k in range(3)], p.alias("at")),
+    )
+    # A missing neighbour has no words and equals no window.
+    same = lambda v, w: (v["w0"] == w["w0"]) & (v["w1"] == w["w1"]) & (v["w2"] == w["w2"])
+    repeated = like_a_neighbour(spelled, lambda v, w: F.coalesce(same(v, w), F.lit(False)))
+    covered = F.array_distinct(F.flatten(F.transform(repeated, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2))))
     return F.when(n_words >= 4, F.size(covered)).otherwise(0)
 
 
+def like_a_neighbour(values: Column, equal: Callable[[Column, Column], Column]) -> Column:
+    """Those of ``values`` that, in sorted order, equal the one before or after."""
+    # The array around the sorted values gives them a name, so that they are sorted once.
+    return F.transform(
+        F.array(F.sort_array(values)),
+        lambda s: F.filter(s, lambda w, i: equal(w, F.get(s, i + 1)) | equal(w, F.get(s, i - 1))),
+    )[0]
+
+
 def text_counts(docs: DataFrame) -> DataFrame:
     """Per document the counts that the rules look at (``COUNTS``), all of the whole text."""
     text = text_or_empty()
