@@ -9,10 +9,11 @@ the least total cost is a minimum cut, found by maximum flow.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -58,6 +59,11 @@ BOILERPLATE_NAMES = frozenset(
     "recommended newsletter subscribe subscription signup login comment comments reply replies respond disqus "
     "discussion copyright disclaimer legal form search contentinfo complementary".split()
 )
+# Words that say what shape an element has; with one of those above they still name boilerplate.
+SHAPE_NAMES = frozenset(
+    "area bar block body bottom box button buttons container content count group header heading icons inner item "
+    "items left link links list panel posts right section slot thread title top unit wrap wrapper".split()
+)
 CONTENT_NAMES = frozenset("article content story entry post main body text".split())
 BOILERPLATE_ODDS, CONTENT_ODDS = -8.0, 1.5
 LONG_TEXT_ODDS, LINKED_ODDS, START_ODDS = 1.5, -3.0, -0.5
@@ -82,6 +88,18 @@ class Block:
     linked: int = 0
 
 
+def boilerplate_name(value: str, inside_article: bool) -> bool:
+    """Whether a class, id or role names boilerplate.
+
+    Inside an article a name must consist of such words: a section ``legal-history``
+    may well be about its history, while ``related-links`` are links anywhere.
+    """
+    if not inside_article:
+        return any(w.lower() in BOILERPLATE_NAMES for w in WORDS.findall(value))
+    names = [{w.lower() for w in WORDS.findall(name)} for name in value.split()]
+    return any(n & BOILERPLATE_NAMES and n <= BOILERPLATE_NAMES | SHAPE_NAMES for n in names)
+
+
 def element_odds(tag: str, attributes: str, inside_article: bool) -> tuple[float, bool, bool]:
     """What an element says about the text inside it, whether it is hidden, and named like boilerplate."""
     odds = ELEMENT_ODDS.get(tag, 0.0)
@@ -94,11 +112,11 @@ def element_odds(tag: str, attributes: str, inside_article: bool) -> tuple[float
             if name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower():
                 hidden = True
             elif name in ("class", "id", "role"):
-                names = {w.lower() for w in WORDS.findall(value)}
-                named = named or bool(names & BOILERPLATE_NAMES)
-                if names & BOILERPLATE_NAMES and tag not in ("html", "body", "article", "main"):
+                boilerplate = boilerplate_name(value, inside_article)
+                named = named or boilerplate
+                if boilerplate and tag not in ("html", "body", "article", "main"):
                     odds += BOILERPLATE_ODDS
-                elif names & CONTENT_NAMES:
+                elif any(w.lower() in CONTENT_NAMES for w in WORDS.findall(value)):
                     odds += CONTENT_ODDS
     return odds, hidden, named
 
@@ -107,6 +125,7 @@ def page_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """Elements and text blocks of a page in order; unclosed and stray tags are tolerated."""
     elements = [Element("", 0.0, -1)]
     stack, blocks, current = [0], [], None
+    opened: Counter[str] = Counter()
     position, end = 0, len(html)
 
     def add(text: str) -> None:
@@ -144,34 +163,35 @@ def page_blocks(html: str) -> tuple[list[Element], list[Block]]:
         if tag not in INLINE:
             current = None
         if token["close"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if elements[stack[depth]].tag == tag:
-                    del stack[depth:]
+            while opened[tag]:
+                closed = elements[stack.pop()].tag
+                opened[closed] -= 1
+                if closed == tag:
                     break
             continue
         attributes = token["attrs"]
-        foreign = tag in FOREIGN or elements[stack[-1]].hidden and any(elements[e].tag in FOREIGN for e in stack)
+        foreign = tag in FOREIGN or any(opened[t] for t in FOREIGN)
         if tag in RAW and not (foreign and attributes.endswith("/")):
             closing = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(html, position)
             position = closing.end() if closing else end
         elif tag not in VOID:
             if tag == "option" or tag not in INLINE and tag not in UNSEEN:
-                close_implied(elements, stack, tag)
+                close_implied(elements, stack, opened, tag)
             parent = stack[-1]
-            odds, hidden, named = element_odds(
-                tag, attributes, tag == "header" and any(elements[e].tag == "article" for e in stack)
-            )
+            odds, hidden, named = element_odds(tag, attributes, opened["article"] > 0)
             elements.append(Element(tag, odds, parent, hidden or tag in UNSEEN or elements[parent].hidden, named))
             if not attributes.endswith("/") or tag in UNSEEN and not foreign:
                 stack.append(len(elements) - 1)
+                opened[tag] += 1
     return elements, blocks
 
 
-def close_implied(elements: list[Element], stack: list[int], tag: str) -> None:
+def close_implied(elements: list[Element], stack: list[int], opened: Counter[str], tag: str) -> None:
     """Close what a block's start tag ends: an open paragraph, or an open item of its own kind."""
     for depth in range(len(stack) - 1, 0, -1):
         open_tag = elements[stack[depth]].tag
         if open_tag == "p" or open_tag == tag and tag in SELF_CLOSING:
+            opened.subtract(elements[e].tag for e in stack[depth:])
             del stack[depth:]
             return
         if open_tag not in INLINE:
@@ -179,25 +199,46 @@ def close_implied(elements: list[Element], stack: list[int], tag: str) -> None:
 
 
 def minimum_cut(capacity: list[dict[int, float]], source: int, sink: int) -> set[int]:
-    """Nodes on the source's side of a minimum cut; ``capacity`` is used up by the flow."""
+    """Nodes on the source's side of a minimum cut; ``capacity`` is used up by the flow.
+
+    Each round measures how far nodes are from the source and then sends flow along all
+    shortest ways, looking at every edge once.  Blocks are few steps apart, by way of
+    the elements around them, so a few rounds are enough however many blocks there are.
+    """
     while True:
-        before, queue = {source: source}, deque([source])
-        while queue and sink not in before:
+        distance, queue = {source: 0}, deque([source])
+        while queue:
             node = queue.popleft()
             for other, left in capacity[node].items():
-                if left > 1e-9 and other not in before:
-                    before[other] = node
+                if left > 1e-9 and other not in distance:
+                    distance[other] = distance[node] + 1
                     queue.append(other)
-        if sink not in before:
-            return set(before)
-        path, node = [], sink
-        while node != source:
-            path.append((before[node], node))
-            node = before[node]
-        flow = min(capacity[a][b] for a, b in path)
-        for a, b in path:
-            capacity[a][b] -= flow
-            capacity[b][a] = capacity[b].get(a, 0.0) + flow
+        if sink not in distance:
+            return set(distance)
+        edges = {node: list(capacity[node]) for node in distance}
+        tried = dict.fromkeys(distance, 0)
+        path = [source]
+        while path:
+            node = path[-1]
+            if node == sink:
+                steps = list(pairwise(path))
+                flow = min(capacity[a][b] for a, b in steps)
+                for a, b in steps:
+                    capacity[a][b] -= flow
+                    capacity[b][a] = capacity[b].get(a, 0.0) + flow
+                # Go on before the first edge that is full now.
+                full = next(i for i, (a, b) in enumerate(steps) if capacity[a][b] <= 1e-9)
+                del path[full + 1 :]
+            elif tried[node] == len(edges[node]):
+                path.pop()
+                if path:
+                    tried[path[-1]] += 1
+            else:
+                other = edges[node][tried[node]]
+                if distance.get(other) == distance[node] + 1 and capacity[node][other] > 1e-9:
+                    path.append(other)
+                else:
+                    tried[node] += 1
 
 
 def content_blocks(elements: list[Element], odds: list[float], blocks: list[Block]) -> list[bool]:
