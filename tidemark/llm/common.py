@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,3 +73,15 @@ def with_places(docs: DataFrame) -> tuple[DataFrame, list[str]]:
     number = F.lpad(F.regexp_extract(name, r"^part-(\d+)", 1), 10, "0")
     places = {"__file": F.concat(number, name), "__row": F.col("_metadata.row_index")}
     return docs.withColumns(places), list(places)
+
+
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand so many rows at once to Python in the jobs that run inside, to bound the workers' memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
