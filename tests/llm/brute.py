@@ -6,6 +6,8 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 ASCII_SPACES = " \t\n\x0b\x0c\r"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = {c: c + 32 for c in range(65, 91)}
@@ -98,3 +100,20 @@ def near_duplicates(rows, percent=80):
         ]
     reached = components(sets, links)
     return {doc_id: (len(found), reached[doc_id]) for doc_id, found in sets.items()}
+
+
+def near_duplicates_at_once(texts: list[str]) -> dict[int, int]:
+    """Near-duplicate groups of many texts of at least five words, from one table of all shingles."""
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    number = {shingle: k for k, shingle in enumerate(set().union(*sets))}
+    held = np.zeros((len(texts), len(number)), dtype=np.float32)
+    for row, shingles in zip(held, sets):
+        row[[number[s] for s in shingles]] = 1
+    common, sizes = held @ held.T, held.sum(axis=1)
+    linked = 100 * common >= 80 * (sizes[:, None] + sizes - common)
+    label = np.arange(len(texts))
+    while True:
+        least = np.where(linked, label, len(texts)).min(axis=1)
+        if (least == label).all():
+            return dict(enumerate(label.tolist()))
+        label = least

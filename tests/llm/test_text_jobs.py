@@ -61,6 +61,20 @@ def test_near_duplicate_groups(spark, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute.near_duplicates(list(enumerate(texts)))
 
 
+def test_a_large_group_of_near_copies(spark):
+    """Thousands of copies with a few words changed, made up for the test; many lie just below the threshold."""
+    draw = random.Random(8)
+    base = [f"word{i}" for i in range(90)]
+    copies = []
+    for _ in range(3000):
+        copy = list(base)
+        for place in draw.sample(range(90), draw.randint(0, 5)):
+            copy[place] = f"other{draw.randint(0, 40)}"
+        copies.append(" ".join(copy))
+    found = near_text.near_duplicate_groups(documents(spark, copies)).collect()
+    assert {r.doc_id: r.component_id for r in found} == brute.near_duplicates_at_once(copies)
+
+
 def test_one_of_near_copies_with_repeated_ids(spark):
     """A file loaded twice and documents without ids, made up for the test."""
     words = [f"word{i}" for i in range(60)]

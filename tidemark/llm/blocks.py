@@ -13,7 +13,11 @@ BLOCK = 1000
 
 
 def compare_in_groups(
-    members: DataFrame, details: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+    members: DataFrame,
+    details: DataFrame,
+    compare: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+    block: int = BLOCK,
 ) -> DataFrame:
     """Run ``compare`` over all pairs of blocks of each group of at least two members.
 
@@ -21,13 +25,26 @@ def compare_in_groups(
     of each ``member``.  A large group is cut into blocks, and every pair of blocks
     is a task's work of bounded size, so no task needs a whole group.  ``compare``
     gets the rows of one pair of blocks, with ``block``, ``first`` and ``second``.
+
+    ``members`` may also have ``settled``, true for those that need no comparison
+    among themselves.  They lie in blocks of their own, and a group of n settled
+    members and a few others takes about n rows, not n times its blocks.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1")
+    settled = F.col("settled") if "settled" in members.columns else F.lit(False)
+    members = members.select("group", "member", settled.alias("settled"))
+    blocks = lambda rows: F.ceil(F.count_if(rows) / block).cast("int")
+    sizes = (
+        members.groupBy("group")
+        .agg(F.count("*").alias("n"), blocks(~F.col("settled")).alias("open"), blocks(F.col("settled")).alias("closed"))
+        .filter("n > 1 and open > 0")
+    )
+    number = F.xxhash64("member")
+    own = F.when(F.col("settled"), F.col("open") + F.pmod(number, "closed")).otherwise(F.pmod(number, "open"))
+    others = F.col("open") + F.when(F.col("settled"), 0).otherwise(F.col("closed"))
     placed = (
         members.join(sizes, "group")
-        .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-        .withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", own.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
         .select(
             "group",
             F.least("block", "other").alias("first"),

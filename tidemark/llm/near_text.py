@@ -41,6 +41,8 @@ FREQUENT, MOST_FREQUENT = 20, 200_000
 # On lists of up to this many sets pairs are formed by a join, on longer ones in blocks.
 SHORT_LIST = 50
 SKETCH_BITS = 512
+# Sketches are compared in blocks of so many sets, a slice of a block at a time.
+SKETCH_BLOCK, SLICE = 10_000, 500
 
 
 def missing_allowed(size: np.ndarray | int, percent: int):
@@ -325,34 +327,38 @@ def possible_links(percent: int, closest: bool) -> Callable[[pd.DataFrame], pd.D
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         left, right, _ = two_blocks(rows)
-        if left.empty or right.empty:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        bits = lambda part: np.stack(part["sketch"].to_list()).view(np.uint64)
-        a_bits, b_bits = bits(left), bits(right)
-        apart = sum(
-            np.bitwise_count(a_bits[:, k, None] ^ b_bits[None, :, k]).astype(np.int32) for k in range(a_bits.shape[1])
-        )
-        a_size, b_size = left["size"].to_numpy()[:, None], right["size"].to_numpy()[None, :]
-        possible = (
-            (left["component"].to_numpy()[:, None] != right["component"].to_numpy()[None, :])
-            & (100 * np.minimum(a_size, b_size) >= percent * np.maximum(a_size, b_size))
-            & ((100 + percent) * apart <= (100 - percent) * (a_size + b_size))
-        )
-        if closest:
-            apart = np.where(possible, apart, SKETCH_BITS + 1)
-            a, b = np.arange(len(left)), apart.argmin(axis=1)
-            a, b = a[possible[a, b]], b[possible[a, b]]
-        else:
-            a, b = np.nonzero(possible)
-        a, b = left["member"].to_numpy()[a], right["member"].to_numpy()[b]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+        found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
+        if len(right):
+            bits = lambda part: np.stack(part["sketch"].to_list()).view(np.uint64)
+            b_bits, b_size = bits(right), right["size"].to_numpy()[None, :]
+            b_component, b_member = right["component"].to_numpy(), right["member"].to_numpy()
+            for start in range(0, len(left), SLICE):
+                part = left.iloc[start : start + SLICE]
+                a_bits, a_size = bits(part), part["size"].to_numpy()[:, None]
+                apart = np.zeros((len(part), len(right)), dtype=np.int16)
+                for k in range(a_bits.shape[1]):
+                    apart += np.bitwise_count(a_bits[:, k, None] ^ b_bits[None, :, k])
+                possible = (
+                    (part["component"].to_numpy()[:, None] != b_component)
+                    & (100 * np.minimum(a_size, b_size) >= percent * np.maximum(a_size, b_size))
+                    & ((100 + percent) * apart.astype(np.int64) <= (100 - percent) * (a_size + b_size))
+                )
+                if closest:
+                    apart = np.where(possible, apart, SKETCH_BITS + 1)
+                    a, b = np.arange(len(part)), apart.argmin(axis=1)
+                    a, b = a[possible[a, b]], b[possible[a, b]]
+                else:
+                    a, b = np.nonzero(possible)
+                a, b = part["member"].to_numpy()[a], b_member[b]
+                found.append(pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates())
+        return pd.concat(found, ignore_index=True)
 
     return compare
 
 
 def crossing_pairs(placed: DataFrame) -> DataFrame:
     """Pairs of sets of different components on short lists: ``a``, ``b``."""
-    other = placed.toDF("key", "b", "component_b", "length_b").drop("length_b")
+    other = placed.select("key", F.col("set_id").alias("b"), F.col("component").alias("component_b"))
     return (
         placed.filter(F.col("length") <= SHORT_LIST)
         .join(other, "key")
@@ -375,19 +381,31 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
             "key", "set_id", component
         )
         lists = (
-            placed.groupBy("key")
-            .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("length"))
-            .filter("least < most")
-            .select("key", "length")
+            placed.groupBy("key", "component")
+            .agg(F.count("*").alias("n"))
+            .groupBy("key")
+            .agg(
+                F.sum("n").alias("length"),
+                F.max(F.struct("n", "component"))["component"].alias("main"),
+                F.count("*").alias("parts"),
+            )
+            .filter("parts > 1")
+            .drop("parts")
         )
         if closest:
             lists = lists.filter(F.col("length") > SHORT_LIST)
         placed = stored(placed.join(lists, "key"), "open-lists")
         long = placed.filter(F.col("length") > SHORT_LIST)
-        members = long.select(F.col("key").alias("group"), F.col("set_id").alias("member"))
+        # Members of a list's largest component meet the others only, not each other.
+        in_main = F.col("component") == F.col("main")
+        members = long.select(F.col("key").alias("group"), F.col("set_id").alias("member"), in_main.alias("settled"))
         components = long.select(F.col("set_id").alias("member"), "component").distinct()
         pairs = compare_in_groups(
-            members, known.join(components, "member"), possible_links(percent, closest), "a long, b long"
+            members,
+            known.join(components, "member"),
+            possible_links(percent, closest),
+            "a long, b long",
+            SKETCH_BLOCK,
         ).distinct()
         if not closest:
             pairs = pairs.union(crossing_pairs(placed)).distinct()
