@@ -17,6 +17,8 @@ execution splits skewed keys.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -182,33 +184,41 @@ def threshold_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
     return with_t.where(F.col("vc") > F.col("threshold")).select("seq", "id", "ts", "vc", "threshold")
 
 
-def late_tagged_sides(
-    levels: DataFrame, flows: DataFrame, delay: int = 3, width: int | None = None
-) -> DataFrame:
-    """Both inputs in one arrival order, each row tagged with the join
-    watermark it met: the smaller of the two sides' watermarks (largest
-    valid ts of that side before the row, minus ``delay``); none until both
-    sides have a row with a valid time."""
+def both_sides(levels: DataFrame, flows: DataFrame) -> DataFrame:
+    """Levels (``side`` L) and flows (R) as one table."""
     l = levels.select(
         F.lit("L").alias("side"), "seq", "id", "ts", F.lit(None).cast("int").alias("flow")
     )
-    r = flows.select(F.lit("R").alias("side"), "seq", "id", "ts", "flow")
-    both = l.unionByName(r)
+    return l.unionByName(flows.select(F.lit("R").alias("side"), "seq", "id", "ts", "flow"))
+
+
+def tagged_arrivals(
+    both: DataFrame, delay: int = 3, width: int | None = None, reached: Mapping[str, int | None] | None = None
+) -> DataFrame:
+    """Rows of both sides in one arrival order, each tagged with the join
+    watermark it met: the smaller of the two sides' watermarks (largest
+    valid ts of that side before the row, minus ``delay``); none until both
+    sides have a row with a valid time.  ``reached`` has the largest valid ts
+    of each side among rows that arrived before all of ``both``."""
     w = width if width is not None else bucket_width(both, "seq")
     valid_ts = F.when(valid_epoch_seconds("ts"), F.col("ts"))
-    scans = [
-        Scan("__wl", "max", F.when(F.col("side") == "L", valid_ts), inclusive=False),
-        Scan("__wr", "max", F.when(F.col("side") == "R", valid_ts), inclusive=False),
-    ]
+    scans = [Scan(f"__{side}", "max", F.when(F.col("side") == side, valid_ts), inclusive=False) for side in "LR"]
     tagged = prefix_scan(both, [], [F.col("seq")], "seq", scans, w)
-    jwm = F.when(
-        F.col("__wl").isNotNull() & F.col("__wr").isNotNull(), F.least("__wl", "__wr") - delay
-    )
-    tagged = tagged.withColumn("join_wm", jwm).drop("__wl", "__wr")
+    l, r = (F.greatest(f"__{side}", F.lit((reached or {"L": None, "R": None})[side]).cast("long")) for side in "LR")
+    jwm = F.when(l.isNotNull() & r.isNotNull(), F.least(l, r) - delay)
+    tagged = tagged.withColumn("join_wm", jwm).drop("__L", "__R")
     tagged = tagged.where(F.col("id").isNotNull() & valid_epoch_seconds("ts"))
     return tagged.withColumn("late", F.coalesce(F.col("ts") < F.col("join_wm"), F.lit(False)))
 
 
+def late_row(rows: DataFrame, side: str) -> DataFrame:
+    """Late rows of one side in the shape of the join's result, the other side null."""
+    none = {name: F.lit(None).cast("long").alias(name) for name in ("left_seq", "left_ts", "right_seq", "right_ts")}
+    kind, place = ("left_late", "left") if side == "L" else ("right_late", "right")
+    own = {f"{place}_seq": F.col("seq").alias(f"{place}_seq"), f"{place}_ts": F.col("ts").alias(f"{place}_ts")}
+    return rows.select(F.lit(kind).alias("kind"), "id", *(none | own).values(), "flow")
+
+
 def interval_join_diverting_late(
     levels: DataFrame, flows: DataFrame, lo: int = -2, hi: int = 2, delay: int = 3
 ) -> DataFrame:
@@ -216,7 +226,7 @@ def interval_join_diverting_late(
     returned separately as ``left_late`` / ``right_late``."""
     # Four outputs read the tagged rows; write them once instead of
     # recomputing the watermark scan for each.
-    tagged = materialize(late_tagged_sides(levels, flows, delay))
+    tagged = materialize(tagged_arrivals(both_sides(levels, flows), delay))
     on_time = tagged.where(~F.col("late"))
     l = on_time.where(F.col("side") == "L").select(
         "id", F.col("seq").alias("left_seq"), F.col("ts").alias("left_ts")
@@ -228,25 +238,8 @@ def interval_join_diverting_late(
         F.lit("match").alias("kind"), "id", "left_seq", "left_ts", "right_seq", "right_ts", "flow"
     )
     late = tagged.where(F.col("late"))
-    left_late = late.where(F.col("side") == "L").select(
-        F.lit("left_late").alias("kind"),
-        "id",
-        F.col("seq").alias("left_seq"),
-        F.col("ts").alias("left_ts"),
-        F.lit(None).cast("long").alias("right_seq"),
-        F.lit(None).cast("long").alias("right_ts"),
-        F.lit(None).cast("int").alias("flow"),
-    )
-    right_late = late.where(F.col("side") == "R").select(
-        F.lit("right_late").alias("kind"),
-        "id",
-        F.lit(None).cast("long").alias("left_seq"),
-        F.lit(None).cast("long").alias("left_ts"),
-        F.col("seq").alias("right_seq"),
-        F.col("ts").alias("right_ts"),
-        "flow",
-    )
-    return matches.unionByName(left_late).unionByName(right_late)
+    sides = [late_row(late.where(F.col("side") == side), side) for side in "LR"]
+    return matches.unionByName(sides[0]).unionByName(sides[1])
 
 
 def rule_coverage(readings: DataFrame, rules: DataFrame) -> DataFrame:

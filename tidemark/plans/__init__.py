@@ -22,9 +22,11 @@ def reference_sql_names() -> list[str]:
     )
 
 
+def with_digit_table(sql: str) -> str:
+    """Fill the Unicode digit table into reference SQL."""
+    return sql.replace("{unicode_digits}", UNICODE_DIGITS).replace("{unicode_digit_values}", UNICODE_DIGIT_VALUES)
+
+
 def reference_sql(name: str) -> str:
-    """The reference SQL of ``name``, with the Unicode digit table filled in."""
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return text.replace("{unicode_digits}", UNICODE_DIGITS).replace(
-        "{unicode_digit_values}", UNICODE_DIGIT_VALUES
-    )
+    """The reference SQL of ``name``."""
+    return with_digit_table(resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
