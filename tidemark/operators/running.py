@@ -206,25 +206,44 @@ def last_value_ttl(
     every gap of at least the TTL.
     """
     d = _with_key(df, key).select(order, key, measure, time_col)
-    w = _width(d, order, width)
-    t = F.unix_micros(F.col(time_col))
-    scans = [
-        Scan("__prev_t", "max", F.struct(F.col(order).alias("o"), t.alias("t")), inclusive=False),
-        Scan(
-            "__high",
-            "max",
-            F.when(F.col(measure) > level, F.struct(F.col(order).alias("o"), F.col(measure).alias("v"))),
-            inclusive=False,
-        ),
-    ]
-    d = materialize(_scan(d, key, order, scans, w, keep_bucket=True))
-    reset = F.col("__prev_t").isNull() | ((t - F.col("__prev_t.t")) >= ttl_seconds * 1_000_000)
-    d = d.withColumn("__reset", reset)
-    d = _scan(d, key, order, [Scan("__run", "max", F.when(F.col("__reset"), F.col(order)))], w)
-    value = F.when(
-        ~F.col("__reset") & (F.col("__high.o") >= F.col("__run")), F.col("__high.v")
+    w = F.lit(_width(d, order, width)).cast("long")
+    place = F.col(order).cast("long")
+    d = d.withColumns({"__t": F.unix_micros(F.col(time_col)), "__b": place - F.pmod(place, w)})
+    expired = lambda since: F.col("__t") - since >= ttl_seconds * 1_000_000
+    high = F.when(F.col(measure) > level, F.struct(F.col(order).alias("o"), F.col(measure).alias("v")))
+
+    # Inside a bucket; where its first row's run starts is known only from earlier buckets.
+    rows = Window.partitionBy(key, "__b").orderBy(order)
+    before = (Window.unboundedPreceding, -1)
+    d = d.withColumns({"__last": F.lag("__t").over(rows), "__high": F.max(high).over(rows.rowsBetween(*before))})
+    cut = F.when(expired(F.col("__last")), F.col(order))
+    d = d.withColumn("__run", F.max(cut).over(rows.rowsBetween(Window.unboundedPreceding, 0)))
+
+    # What earlier buckets hand on, from one row per bucket.
+    buckets = Window.partitionBy(key).orderBy("__b")
+    handed = (
+        d.groupBy(key, "__b")
+        .agg(
+            F.min(order).alias("__first"),
+            F.min_by("__t", order).alias("__t"),
+            F.max_by("__t", order).alias("__end"),
+            F.max(high).alias("__own_high"),
+            F.max("__run").alias("__own_run"),
+        )
+        .withColumns({"__since": F.lag("__end").over(buckets), "__n": F.row_number().over(buckets)})
+        .withColumn("__start", F.when((F.col("__n") == 1) | expired(F.col("__since")), F.col("__first")))
+        .select(
+            key,
+            "__b",
+            F.greatest(
+                "__start", F.max(F.greatest("__own_run", "__start")).over(buckets.rowsBetween(*before))
+            ).alias("__earlier_run"),
+            F.max("__own_high").over(buckets.rowsBetween(*before)).alias("__earlier_high"),
+        )
     )
-    return d.select(order, key, value.cast("int").alias("prev_value"))
+    latest = F.coalesce("__high", "__earlier_high")
+    value = F.when(latest["o"] >= F.greatest("__run", "__earlier_run"), latest["v"])
+    return d.join(handed, [key, "__b"]).select(order, key, value.cast("int").alias("prev_value"))
 
 
 def changelog(df, key="id", order="seq", measure="vc", width=None) -> DataFrame:

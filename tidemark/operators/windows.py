@@ -14,12 +14,10 @@ negative times, and exist only when they hold at least one row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalars import col_of, floor_to, valid_epoch_seconds
-from ..session import materialize
-from .scan import Scan, prefix_scan
 
 # Seconds of one key's history that one task merges into sessions, about 1.5 days.
 SESSION_RANGE = 1 << 17
@@ -129,31 +127,50 @@ def sessions(
     """Per-key sessions: each row covers ``[ts, ts + gap)``; covers that
     overlap or touch merge.  ``gap`` may be a column (a per-row gap).
 
-    Rows are first reduced to one row per (key, second), and these are merged
-    inside time ranges of ``width`` seconds, so a hot key's history is spread
-    over many tasks.  Only the merged pieces are then joined across ranges, by
-    bucketed scans.  Rows without a key are left out.
+    Rows are merged inside time ranges of ``width`` seconds, so a hot key's history
+    is spread over many tasks, after equal covers have become one row where they
+    lie.  Most merged pieces are whole sessions.  Only those that
+    touch another range are joined further, and these are first brought down to
+    two rows per key and range at most.  Rows without a key are left out.
     """
     g = F.lit(gap).cast("long") if isinstance(gap, int) else col_of(gap).cast("long")
-    aggs = [F.count(F.lit(1)).alias("cnt"), F.max(F.col(ts) + g).alias("session_end")]
-    totals = ["cnt"]
+    aggs = {"session_end": F.max(F.col(ts) + g), "cnt": F.count(F.lit(1))}
     if measure:
-        aggs.append(F.sum(F.col(measure).cast("long")).alias("sum_vc"))
-        totals.append("sum_vc")
-    per_second = df.where(F.col(key).isNotNull()).groupBy(key, ts).agg(*aggs)
-    merged = [F.max("session_end").alias("session_end"), *[F.sum(c).cast("long").alias(c) for c in totals]]
-    cover = F.session_window(
-        F.timestamp_seconds(F.col(ts)), F.make_interval(secs=F.col("session_end") - F.col(ts))
+        aggs["sum_vc"] = F.sum(F.col(measure).cast("long"))
+    merged = [F.max("session_end").alias("session_end")]
+    merged += [F.sum(name).cast("long").alias(name) for name in aggs if name != "session_end"]
+    cover = F.session_window(F.timestamp_seconds(F.col(ts)), F.make_interval(secs=g))
+    pieces = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key, floor_to(ts, width).alias("__range"), cover.alias("__cover"))
+        .agg(F.min(ts).alias("session_start"), *[value.alias(name) for name, value in aggs.items()])
+        .drop("__cover")
     )
-    pieces = materialize(
-        per_second.groupBy(key, floor_to(ts, width).alias("__range"), cover.alias("__cover"))
-        .agg(F.min(ts).alias("session_start"), *merged)
-        .drop("__range", "__cover")
+    before = (Window.unboundedPreceding, -1)
+    ranges = Window.partitionBy(key).orderBy("__range").rowsBetween(*before)
+    reached = (
+        pieces.groupBy(key, "__range")
+        .agg(F.max("session_end").alias("__end"))
+        .select(key, "__range", F.max("__end").over(ranges).alias("__reach"))
+        .where("__reach >= __range")
     )
-    in_order = lambda rows, scan: prefix_scan(rows, [key], ["session_start"], "session_start", [scan], width, keep_bucket=True)
-    reached = in_order(pieces, Scan("__reach", "max", F.col("session_end"), inclusive=False))
-    opens = F.when(F.col("__reach").isNull() | (F.col("session_start") > F.col("__reach")), F.col("session_start"))
-    numbered = in_order(reached.withColumn("__opens", opens), Scan("__first", "max", F.col("__opens")))
-    return (
-        numbered.groupBy(key, "__first").agg(*merged).withColumnRenamed("__first", "session_start")
+    placed = pieces.join(reached, [key, "__range"], "left").withColumn(
+        "__joins", F.coalesce(F.col("session_start") <= F.col("__reach"), F.lit(False))
+    )
+    touching = F.col("__joins") | (F.col("session_end") >= F.col("__range") + width)
+    by_start = Window.partitionBy(key).orderBy("session_start")
+    reach = F.max("session_end").over(by_start.rowsBetween(*before))
+    first = F.max("__opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0))
+    joined = (
+        placed.where(touching)
+        .groupBy(key, "__range", "__joins")
+        .agg(F.min("session_start").alias("session_start"), *merged)
+        .withColumn("__reach", reach)
+        .withColumn("__apart", F.coalesce(F.col("session_start") > F.col("__reach"), F.lit(True)))
+        .withColumn("__opens", F.when(F.col("__apart"), F.col("session_start")))
+        .withColumn("__first", first)
+        .groupBy(key, "__first")
+        .agg(*merged)
+        .withColumnRenamed("__first", "session_start")
     )
+    return placed.where(~touching).select(joined.columns).union(joined)

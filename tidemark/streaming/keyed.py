@@ -13,7 +13,7 @@ them.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -129,6 +129,9 @@ class FirstArrivals(Processor):
 
     state_schema = "starts array<bigint>, ends array<bigint>"
 
+    def __init__(self, columns: Sequence[str]):
+        self.columns = list(columns)
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         found = in_order(rows).drop_duplicates("kafka_offset")
         offsets = found["kafka_offset"].to_numpy(dtype=np.int64)
@@ -140,7 +143,7 @@ class FirstArrivals(Processor):
         ends = np.sort(np.concatenate((ends, offsets[new])))
         begins = np.append(True, starts[1:] > ends[:-1] + 1)
         self.state.update((starts[begins].tolist(), ends[np.append(begins[1:], True)].tolist()))
-        yield found.loc[new, ["seq", "id", "vc"]]
+        yield found.loc[new, self.columns]
 
 
 class RunningTotals(Processor):
@@ -162,20 +165,29 @@ class RunningTotals(Processor):
         )
 
 
+def first_arrivals(messages: DataFrame, schema: str) -> DataFrame:
+    """The columns of ``schema`` of each message's first arrival.
+
+    A message delivered again has the same feed, partition and offset.  What was seen is
+    kept as runs of offsets, in ranges of ``OFFSETS_TOGETHER``, so a busy partition is
+    spread over tasks and a batch costs what the batch holds.
+    """
+    place = ["source", "kafka_partition", "kafka_offset"]
+    columns = [part.split()[0] for part in schema.split(", ")]
+    together = F.col("kafka_offset") - F.pmod("kafka_offset", F.lit(OFFSETS_TOGETHER))
+    return (
+        messages.select(*place, *[name for name in columns if name not in place], together.alias("range"))
+        .groupBy("source", "kafka_partition", "range")
+        .transformWithStateInPandas(FirstArrivals(columns), schema, "Append", "None")
+    )
+
+
 def sensor_totals_stream(readings: DataFrame, output: str, checkpoint: str, trigger: dict | None = None):
     """Append each message once, with its sensor's count, sum and mean level so far.
 
-    A message delivered more than once (same feed, partition and offset) counts as its
-    first arrival.  What was seen is kept as runs of offsets, in ranges of
-    ``OFFSETS_TOGETHER``, so a busy partition is spread over tasks.
+    A message delivered more than once counts as its first arrival.
     """
-    together = (F.col("kafka_offset") - F.pmod("kafka_offset", F.lit(OFFSETS_TOGETHER))).alias("range")
-    messages = readings.where("id is not null").select(
-        "source", "kafka_partition", together, "kafka_offset", "seq", "id", "vc"
-    )
-    firsts = messages.groupBy("source", "kafka_partition", "range").transformWithStateInPandas(
-        FirstArrivals(), "seq long, id string, vc int", "Append", "None"
-    )
+    firsts = first_arrivals(readings.where("id is not null"), "seq long, id string, vc int")
     totals = firsts.groupBy("id").transformWithStateInPandas(RunningTotals(), TOTALS_SCHEMA, "Append", "None")
     return append_results(totals, output, checkpoint, trigger)
 
