@@ -78,6 +78,17 @@ def test_daily_levels_of_lines_that_are_no_readings(spark):
     assert levels.quarantine.read().count() == 2
 
 
+def test_many_small_files_make_one_batch(spark):
+    """Lines made up for the test."""
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="daily-")
+    for i in range(1001):
+        land(landing, f"{i}.csv", f"s,{T + i},{i}")
+    levels = DailyLevels(spark, landing, root)
+    run_to_end(levels.start(f"{root}/checkpoint"))
+    assert levels.quarantine.batches() == [0]
+    assert [tuple(r)[2:] for r in levels.read().collect()] == [(1001, 0, 1000, 500.0)]
+
+
 @pytest.mark.parametrize("cuts", [(), (60, 61), (40, 150)])
 def test_stream_join_equals_the_batch_form_wherever_it_stops(spark, cuts):
     """Late rows, bad times and null sensors on both sides."""

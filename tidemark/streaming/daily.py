@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scalars import valid_epoch_seconds
 from ..operators.ingest import distinct_lines, parse_lines
+from ..session import materialize
 from ..sources.text import stream_text_lines, with_line_numbers
 from .outputs import BatchOutputs
 
@@ -60,7 +61,8 @@ class DailyLevels:
         even.write.mode("overwrite").option("partitionOverwriteMode", replace).partitionBy("day").parquet(path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = checked_lines(with_line_numbers(batch, root=self.landing))
+        # Opening many small files takes longer than their lines, so each is opened once.
+        lines = materialize(checked_lines(with_line_numbers(materialize(batch), root=self.landing)))
         rejected = lines.where("reason is not null").select("file_name", "line_no", "line", "reason")
         self.quarantine.write(rejected, batch_id)
         self.write_days(daily_partials(lines), f"{self.partials}/batch={batch_id}", "static")
@@ -79,7 +81,11 @@ class DailyLevels:
         )
         self.write_days(merged, self.table, "dynamic")
 
-    def start(self, checkpoint: str, max_files_per_trigger: int = 1000, trigger: dict | None = None):
+    def start(self, checkpoint: str, max_files_per_trigger: int | None = None, trigger: dict | None = None):
+        """Start the job; without ``max_files_per_trigger`` a batch is limited by the size of its files.
+
+        Every batch puts the days it touches together anew, so few large ones cost less.
+        """
         stream = stream_text_lines(self.spark, self.landing, max_files_per_trigger)
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         return writer.trigger(**(trigger or {"availableNow": True})).start()
