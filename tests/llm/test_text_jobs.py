@@ -123,6 +123,14 @@ def test_mix_meets_targets(spark, texts):
     assert all(r.target <= 2 * r.source_size for r in rows)
 
 
+def test_mix_report_follows_the_training_order(spark, texts):
+    rows = mixing.mix_report(documents(spark, texts).repartition(5)).collect()
+    placed = sorted((place, r.doc_id) for r in rows for place in r.places)
+    expected = [r.doc_id for r in mixing.training_order(documents(spark, texts)).collect()]
+    assert placed == list(enumerate(expected))
+    assert all(r.taken == r["size"] * len(r.places) and len(r.places) == len(r.positions) for r in rows)
+
+
 def test_archives_round_trip(spark):
     html = "<p>" + "made-up page " * 20
     rows = [(1, "http://a.example/", html), (2, None, html), (3, "u", None), (4, "u", "é"), (5, "u", "é")]
