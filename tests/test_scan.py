@@ -52,3 +52,16 @@ def test_prefix_scan_matches_model(spark, rows, width):
     out = prefix_scan(df, ["k"], [F.col("seq")], "seq", scans, width, nullable_keys=True)
     got = {r.seq: (r.s, r.m, r.n, r.lo) for r in out.collect()}
     assert got == model(rows)
+
+
+def test_larger_tables_give_more_tasks_not_larger_ones(spark):
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        rows = spark.range(1_000_000).withColumn("v", F.xxhash64("id"))
+        scanned = prefix_scan(rows, [], ["id"], "id", [Scan("before", "max", F.col("v"))], 1 << 14)
+        assert scanned.rdd.getNumPartitions() > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        for name in small:
+            spark.conf.unset(name)
