@@ -10,6 +10,9 @@ import importlib
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
+
+from tidemark.session import configure
 
 MODULES = ["running", "windows", "lateness", "joins", "transforms", "tables", "text", "reports"]
 PYTHON_BY_DESIGN = {"map_with_lifecycle"}
@@ -43,3 +46,9 @@ def test_projection_and_filter_reach_the_scan(spark, small_folder):
     plan = transforms.filter_rows(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(id), EqualTo(id,wl-00-00001)]" in plan
     assert "ReadSchema: struct<seq:bigint,id:string,ts:bigint,vc:int>" in plan
+
+
+def test_a_task_takes_a_small_part_of_a_large_shuffle(spark):
+    rows = configure(spark).range(0, 16_000_000, 1, 4).select(F.xxhash64("id").alias("value")).repartition("value")
+    largest = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 2_000_000
