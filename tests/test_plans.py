@@ -52,3 +52,14 @@ def test_a_task_takes_a_small_part_of_a_large_shuffle(spark):
     rows = configure(spark).range(0, 16_000_000, 1, 4).select(F.xxhash64("id").alias("value")).repartition("value")
     largest = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest < 2_000_000
+
+
+def test_a_task_takes_a_small_part_of_a_large_file(spark, tmp_path):
+    path = str(tmp_path / "values")
+    numbers = configure(spark).range(0, 6_000_000, 1, 1).select(F.xxhash64("id").alias("value"))
+    numbers.write.option("parquet.block.size", 1 << 22).parquet(path)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert spark.read.parquet(path).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
