@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter
 
-from tidemark.llm.phrases import collocations
+import numpy as np
+import pyarrow as pa
+
+from tidemark.llm.phrases import BLOCKS, FILTER_BITS, StripeCounter, collocations
 
 UPPER = {c: c + 32 for c in range(65, 91)}
 
@@ -66,3 +69,15 @@ def test_phrases_equal_a_plain_count(spark):
 
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_rows_of_a_task_do_not_grow_with_its_prefixes():
+    """Made-up texts of ever more different words, all of them taken for frequent."""
+    all_frequent = np.full(FILTER_BITS >> 6, ~np.uint64(0))
+    counter = StripeCounter(range(2, 3), all_frequent, np.empty(0, dtype=np.uint64))
+    for words in (5_000, 20_000):
+        text = " ".join(f"w{i}" for i in range(words))
+        (found,) = counter.stripes("en", pa.array([text, text], pa.large_string()))
+        assert found.num_rows == BLOCKS
+        counts = found.column("counts").flatten().flatten().to_pylist()
+        assert counts == [2] * (words - 1)
