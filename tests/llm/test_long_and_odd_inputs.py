@@ -5,12 +5,15 @@ from __future__ import annotations
 import hashlib
 import itertools
 import random
+import sys
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import mixing, quality, warc, web_text
+from tidemark.llm.common import freed_after
 
 
 def test_no_window_of_a_long_text_is_repeated_by_chance(spark):
@@ -101,3 +104,23 @@ def test_mix_reaches_its_targets(spark):
         taken[source] += row.taken
     for source in order:
         assert taken[source] == pytest.approx(targets[source], rel=0.03)
+
+
+@pytest.mark.skipif(not sys.platform.startswith("linux"), reason="reads /proc")
+def test_workers_give_back_what_a_task_has_freed():
+    def resident() -> int:
+        with open("/proc/self/statm", encoding="ascii") as file:
+            return int(file.read().split()[1]) * 4096
+
+    last = []
+
+    def run():
+        rows = [np.ones(5000) for _ in range(5000)]
+        # Memory at the end of the heap stays in use, so the rest is not given back by itself.
+        last.append(np.ones(5000))
+        yield resident()
+        yield len(rows)
+
+    held, rows = freed_after(run())
+    assert rows == 5000
+    assert held - resident() > 100_000_000
